@@ -8,6 +8,7 @@ floating values rounded to a relative precision.
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -37,6 +38,8 @@ def _norm_value(v, digits: int):
         if v == 0 or math.isinf(v):
             return v
         return float(f"{v:.{digits}g}")
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).to_datetime64()
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

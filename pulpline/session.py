@@ -33,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "pulpline",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if master and master.startswith("local"):
+        # Local mode runs every task in the driver JVM.
+        conf["spark.driver.memory"] = "16g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

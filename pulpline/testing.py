@@ -13,6 +13,7 @@ import glob
 import math
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -29,30 +30,53 @@ def duckdb_views(folder: str):
     return con
 
 
-def _norm_value(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
+def _norm_column(col: pd.Series, digits: int) -> pd.Series:
+    """Vectorized normalization: floats to `digits` significant digits,
+    timestamps and dates to naive UTC, missing values to None."""
+    if pd.api.types.is_float_dtype(col):
+        vals = col.astype("float64")
+        finite = np.isfinite(vals) & (vals != 0)
+        mag = np.zeros(len(vals))
+        mag[finite] = np.floor(np.log10(np.abs(vals[finite])))
+        scale = np.power(10.0, digits - 1 - mag)
+        rounded = np.where(finite, np.round(vals * scale) / scale, vals)
+        out = pd.Series(rounded, index=col.index).astype(object)
+        return out.where(~np.isnan(vals), None)
+    obj = col.astype(object)
+
+    def one(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
             return None
-        if v == 0 or math.isinf(v):
-            return v
-        return float(f"{v:.{digits}g}")
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        return pd.Timestamp(v).to_datetime64()
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
-    return v
+        if v is pd.NaT:
+            return None
+        if isinstance(v, float):
+            if math.isinf(v) or v == 0:
+                return v
+            return float(f"{v:.{digits}g}")
+        if isinstance(v, datetime.datetime):
+            ts = pd.Timestamp(v)
+            if ts.tzinfo is not None:
+                ts = ts.tz_convert("UTC").tz_localize(None)
+            return ts.to_datetime64()
+        if isinstance(v, datetime.date):
+            return pd.Timestamp(v).to_datetime64()
+        if isinstance(v, (np.integer,)):
+            return int(v)
+        if isinstance(v, (np.floating,)):
+            return one(float(v))
+        if isinstance(v, (list, tuple, np.ndarray)):
+            return repr([one(x) for x in v])
+        if isinstance(v, dict):
+            return repr(sorted((k, one(x)) for k, x in v.items()))
+        return v
+    return obj.map(one)
 
 
 def normalize_frame(df: pd.DataFrame, digits: int = 9) -> pd.DataFrame:
-    out = pd.DataFrame({c: [_norm_value(v, digits) for v in df[c].astype(object)] for c in df.columns})
-    out = out.astype(object).where(pd.notna(out), None)
-    key = out.map(lambda v: (v is None, str(v)))
-    order = sorted(range(len(out)), key=lambda i: tuple(key.iloc[i]))
-    return out.iloc[order].reset_index(drop=True)
+    out = pd.DataFrame({c: _norm_column(df[c], digits) for c in df.columns})
+    keys = pd.DataFrame({c: out[c].astype(str) for c in out.columns})
+    order = keys.sort_values(by=list(keys.columns), kind="mergesort").index
+    return out.loc[order].reset_index(drop=True)
 
 
 def spark_frame(df: DataFrame) -> pd.DataFrame:
@@ -79,8 +103,10 @@ def diff_frames(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 9) -
         return f"row counts differ: {len(actual)} vs {len(expected)}"
     a = normalize_frame(actual, digits)
     e = normalize_frame(expected, digits)
-    for i in range(len(a)):
-        ra, re = list(a.iloc[i]), list(e.iloc[i])
-        if ra != re:
-            return f"first differing row {i}: {ra} vs {re}"
+    for c in a.columns:
+        same = (a[c].astype(str) == e[c].astype(str)).to_numpy()
+        bad = list(np.flatnonzero(~same))
+        if bad:
+            i = bad[0]
+            return f"column {c} differs in {len(bad)} rows; first {i}: {list(a.iloc[i])} vs {list(e.iloc[i])}"
     return None

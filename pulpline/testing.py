@@ -33,6 +33,10 @@ def duckdb_views(folder: str):
 def _norm_column(col: pd.Series, digits: int) -> pd.Series:
     """Vectorized normalization: floats to `digits` significant digits,
     timestamps and dates to naive UTC, missing values to None."""
+    if isinstance(col.dtype, pd.api.extensions.ExtensionDtype) and pd.api.types.is_numeric_dtype(col):
+        col = col.astype("float64")
+    elif pd.api.types.is_integer_dtype(col):
+        col = col.astype("float64")
     if pd.api.types.is_float_dtype(col):
         vals = col.astype("float64")
         finite = np.isfinite(vals) & (vals != 0)

@@ -176,3 +176,26 @@ def predict(windows: DataFrame, models: DataFrame, keys: list[str], summary: str
     if clip:
         dot = F.least(F.greatest(dot, F.lit(SCALED_RANGE[0])), F.lit(SCALED_RANGE[1]))
     return joined.withColumn("prediction", dot).drop("weights")
+
+
+def next_step_blocks(rows: DataFrame, keys: list[str], time: str, features: str, target: str,
+                     length: int) -> DataFrame:
+    """Non-overlapping blocks of `length` rows with next-step targets.
+
+    Blocks start at 0, length, 2 * length, ... while start < n - length;
+    x holds the block's feature arrays and y the target of the row after
+    each one.  Rows are numbered blockwise by day and the next target comes
+    from a join on position + 1, so no task orders a whole series.
+    """
+    ranked = assign_positions(rows, keys, [time], F.date_trunc("day", F.col(time)))
+    nxt = ranked.select(*keys, (F.col("position") - 1).alias("position"), F.col(target).alias("_next"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    both = (ranked.join(nxt, keys + ["position"], "left").join(sizes, keys, "inner")
+            .withColumn("block", F.call_function("div", F.col("position"), F.lit(length))))
+    both = both.where(F.col("block") * length < F.col("n") - length)
+    entry = F.struct("position", F.col(time).alias("t"), F.col(features).alias("f"), "_next")
+    blocks = both.groupBy(*keys, "block").agg(F.sort_array(F.collect_list(entry)).alias("r"))
+    return blocks.select(*keys, F.col("block").cast("int").alias("block"),
+                         F.get(F.col("r"), 0)["t"].alias("start_time"),
+                         F.transform("r", lambda e: e["f"]).alias("x"),
+                         F.transform("r", lambda e: e["_next"]).alias("y"))

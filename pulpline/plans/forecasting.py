@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulpline.operators.forecast import (fit_groups, inverse_scale, look_back_windows, minmax_scale, models_frame,
-                                         predict, sufficient_stats, summary_size, time_split, window_summary)
+                                         next_step_blocks, predict, sufficient_stats, summary_size, time_split,
+                                         window_summary)
+from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.sequence import assign_positions
 from pulpline.plans.control_system import DCS_SECONDS_SQL, MEAN_COLUMNS, minute_driver_correlation, minute_means
 from pulpline.plans.refiners import distinct_samples
@@ -190,23 +192,12 @@ def block_sequences(spark: SparkSession, folder: str, length: int = BLOCK_LENGTH
              .select("site", F.concat(F.lit("mean_"), F.col("driver")).alias("column"), F.col("rank").alias("idx")))
     chosen = ranks.unionByName(scaled.select("site").distinct()
                                .select("site", F.lit("mean_disp_pwr_m").alias("column"), F.lit(0).alias("idx")))
-    picked = scaled.join(F.broadcast(chosen), ["site", "column"], "inner")
+    picked = scaled.join(sized_broadcast(chosen), ["site", "column"], "inner")
     rows = (picked.groupBy("site", "minute")
             .agg(F.sort_array(F.collect_list(F.struct("idx", "scaled"))).alias("s"))
             .select("site", "minute", F.transform("s", lambda e: e["scaled"]).alias("features")))
-    ranked = assign_positions(rows, ["site"], ["minute"], F.date_trunc("day", F.col("minute")))
-    nxt = ranked.select("site", (F.col("position") - 1).alias("position"),
-                        F.get(F.col("features"), 0).alias("next_power"))
-    sizes = rows.groupBy("site").agg(F.count("*").alias("n"))
-    both = (ranked.join(nxt, ["site", "position"], "left").join(sizes, ["site"], "inner")
-            .withColumn("block", F.call_function("div", F.col("position"), F.lit(length))))
-    both = both.where(F.col("block") * length < F.col("n") - length)
-    entry = F.struct("position", "minute", "features", "next_power")
-    blocks = both.groupBy("site", "block").agg(F.sort_array(F.collect_list(entry)).alias("r"))
-    return blocks.select("site", F.col("block").cast("int").alias("block"),
-                         F.get(F.col("r"), 0)["minute"].alias("start_time"),
-                         F.transform("r", lambda e: e["features"]).alias("x"),
-                         F.transform("r", lambda e: e["next_power"]).alias("y"))
+    rows = rows.withColumn("power", F.get(F.col("features"), 0))
+    return next_step_blocks(rows, ["site"], "minute", "features", "power", length)
 
 
 def asset_windows(samples: DataFrame, look_back: int = ASSET_LOOK_BACK) -> DataFrame:

@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="pulpline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

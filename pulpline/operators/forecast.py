@@ -31,6 +31,7 @@ from pulpline.operators.sequence import assign_positions
 TARGET_LAGS = 5
 RIDGE = 1e-6
 SCALED_RANGE = (-1.0, 2.0)
+FLAT_TOLERANCE = 1e-12
 
 
 def minmax_stats(long: DataFrame, keys: list[str], column: str = "column", value: str = "value") -> DataFrame:
@@ -40,10 +41,17 @@ def minmax_stats(long: DataFrame, keys: list[str], column: str = "column", value
 
 def minmax_scale(long: DataFrame, keys: list[str], column: str = "column", value: str = "value",
                  eps: float = 0.0) -> DataFrame:
-    """Add lo, hi and scaled = (value - lo) / (hi - lo + eps); a constant gives 0."""
+    """Add lo, hi and scaled = (value - lo) / (hi - lo + eps); a constant gives 0.
+
+    A column whose range is within 1e-12 of its magnitude is constant: means
+    of a flat set point differ only in their last bits.
+    """
     stats = minmax_stats(long, keys, column, value)
-    width = F.col("hi") - F.col("lo") + F.lit(eps)
-    scaled = F.when(width == 0, F.lit(0.0)).otherwise((F.col(value) - F.col("lo")) / width)
+    spread = F.col("hi") - F.col("lo")
+    flat = spread <= F.lit(FLAT_TOLERANCE) * F.greatest(F.abs("lo"), F.abs("hi"))
+    width = spread + F.lit(eps)
+    scaled = (F.when(width == 0, F.lit(0.0)).when(flat & (F.lit(eps) == 0), F.lit(0.0))
+              .otherwise((F.col(value) - F.col("lo")) / width))
     return long.join(stats, keys + [column], "inner").withColumn("scaled", scaled)
 
 

@@ -44,12 +44,13 @@ INFLOW, POWER, STEAM = "wp_in_m", "disp_pwr_m", "hs_stm"
 RUNNING_MINIMUM = 100.0
 MINUTE_TARGETS = [STEAM, POWER]
 
+_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in DCS_SIGNALS)
 _FINITE = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in DCS_SIGNALS)
 DCS_SECONDS_SQL = f"""
 seconds AS (
   SELECT site, ts_ns, arrival_ns, make_timestamp(ts_ns // 1000) AS time, {_FINITE}
   FROM dcs_wide
-  QUALIFY row_number() OVER (PARTITION BY site, ts_ns ORDER BY arrival_ns DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY site, ts_ns ORDER BY arrival_ns DESC, {_ORDER}) = 1
 ),
 minutes AS (
   SELECT site, date_trunc('minute', time) AS minute,
@@ -81,7 +82,7 @@ complete AS (
   SELECT * FROM kept
   WHERE {" AND ".join(f"{c} IS NOT NULL" for c in DCS_SIGNALS)}
     AND wp_in_m >= 100 AND disp_pwr_m >= 100
-  QUALIFY row_number() OVER (PARTITION BY site, ts_ns ORDER BY arrival_ns DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY site, ts_ns ORDER BY arrival_ns DESC, {_ORDER}) = 1
 )
 SELECT site, time, field, value FROM complete
 UNPIVOT (value FOR field IN ({", ".join(DCS_SIGNALS)}))
@@ -121,14 +122,15 @@ def finite_signals(dcs: DataFrame) -> DataFrame:
 def latest_seconds(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """One row per (site, ts_ns): the row with the largest arrival_ns.
 
-    Buffers are fixed width (doubles and longs), so this is a hash
-    aggregate.  `extra_keys` are functions of ts_ns carried as group keys so
-    a later aggregate on them needs no new shuffle.
+    Rows that tie on arrival_ns are resolved as a whole: the one with the
+    larger cells in column order wins (null lowest), so a second is always
+    one stored row, never a mix.  `extra_keys` are functions of ts_ns
+    carried as group keys so a later aggregate on them needs no new shuffle.
     """
     keys = ["site", "ts_ns"] + list(extra_keys or [])
-    return (rows.groupBy(*keys)
-            .agg(F.max("arrival_ns").alias("arrival_ns"),
-                 *[F.max_by(c, "arrival_ns").alias(c) for c in DCS_SIGNALS])
+    latest = F.max(F.struct("arrival_ns", *DCS_SIGNALS)).alias("_row")
+    return (rows.groupBy(*keys).agg(latest)
+            .select(*keys, "_row.*")
             .withColumn("time", from_epoch(F.col("ts_ns"), "ns")))
 
 

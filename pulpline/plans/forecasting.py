@@ -53,7 +53,8 @@ long AS (SELECT site, minute, column_name AS "column", value
          FROM complete UNPIVOT (value FOR column_name IN (""" + ", ".join(MEAN_COLUMNS) + """))),
 stats AS (SELECT site, "column", min(value) AS lo, max(value) AS hi FROM long GROUP BY ALL)
 SELECT l.site, l.minute, l."column", l.value,
-       CASE WHEN s.hi = s.lo THEN 0.0 ELSE (l.value - s.lo) / (s.hi - s.lo) END AS scaled, s.lo, s.hi
+       CASE WHEN s.hi - s.lo <= 1e-12 * greatest(abs(s.lo), abs(s.hi)) THEN 0.0
+            ELSE (l.value - s.lo) / (s.hi - s.lo) END AS scaled, s.lo, s.hi
 FROM long l JOIN stats s ON s.site = l.site AND s."column" = l."column"
 """
 

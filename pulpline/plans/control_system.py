@@ -28,7 +28,7 @@ from pulpline.functions.values import finite_or_null
 from pulpline.operators.correlate import correlations, rank_drivers, significant, with_all_drivers
 from pulpline.plans.signal_stats import correlation_sql
 from pulpline.operators.sequence import assign_positions, series_sizes, split_parts, time_block
-from pulpline.session import run_folder
+from pulpline.session import reuse, run_folder
 from pulpline.sources.sinks import materialize, write_csv, write_measurement
 from pulpline.sources.tables import read_table
 
@@ -271,8 +271,11 @@ def minute_long(dcs: DataFrame) -> DataFrame:
 
 
 def minute_driver_correlation(dcs: DataFrame, targets: list[str] | None = None) -> DataFrame:
-    """Per (site, target, driver): n, pearson, spearman and rank."""
-    long = minute_long(dcs)
+    """Per (site, target, driver): n, pearson, spearman and rank.
+
+    The minute means are computed once and reused by every target.
+    """
+    long = reuse(minute_long(dcs))
     frames, grids = [], []
     for target in targets or MINUTE_TARGETS:
         tgt = long.where(F.col("name") == target).select("site", "minute", F.col("mean").alias("y"))

@@ -31,7 +31,7 @@ from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.sequence import assign_positions
 from pulpline.plans.control_system import DCS_SECONDS_SQL, MEAN_COLUMNS, minute_driver_correlation, minute_means
 from pulpline.plans.refiners import distinct_samples
-from pulpline.session import run_folder
+from pulpline.session import reuse, run_folder
 from pulpline.sources.sinks import materialize
 from pulpline.sources.tables import read_table
 
@@ -92,8 +92,8 @@ def target_stats(scaled: DataFrame, column: str = TARGET) -> DataFrame:
     return scaled.where(F.col("column") == column).select("site", "lo", "hi").distinct()
 
 
-def steam_windows(dcs: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
-    rows = feature_rows(scaled_minutes(dcs), FEATURES)
+def steam_windows(dcs: DataFrame, look_back: int = LOOK_BACK, scaled: DataFrame | None = None) -> DataFrame:
+    rows = feature_rows(scaled if scaled is not None else scaled_minutes(dcs), FEATURES)
     rows = rows.withColumn("target", F.get(F.col("features"), TARGET_INDEX))
     split = time_split(rows, ["site"], "minute", TRAIN_FRACTION)
     return look_back_windows(split, ["site"], "features", "target", "minute", look_back)
@@ -121,9 +121,10 @@ def fit_site_models(spark: SparkSession, windows: DataFrame, look_back: int, out
     return spark.read.parquet(os.path.join(out, "models"))
 
 
-def scored_windows(spark: SparkSession, dcs: DataFrame, look_back: int, out: str) -> DataFrame:
+def scored_windows(spark: SparkSession, dcs: DataFrame, look_back: int, out: str,
+                   scaled: DataFrame | None = None) -> DataFrame:
     """All windows with the site model's scaled prediction (persisted once)."""
-    windows = materialize(steam_windows(dcs, look_back), os.path.join(out, "windows"))
+    windows = materialize(steam_windows(dcs, look_back, scaled), os.path.join(out, "windows"))
     models = fit_site_models(spark, windows, look_back, out)
     summarized = _with_summary(windows, look_back, len(FEATURES), TARGET_INDEX)
     return predict(summarized, models, ["site"], "summary")
@@ -133,8 +134,9 @@ def forecast_fit_score(spark: SparkSession, folder: str, look_back: int = LOOK_B
     """Test windows with actual and predicted steam use in physical units."""
     dcs = read_table(spark, folder, "dcs_wide")
     out = run_folder(spark, "forecast_fit_score")
-    scored = scored_windows(spark, dcs, look_back, out).where(F.col("split") == "test")
-    stats = target_stats(scaled_minutes(dcs))
+    scaled = reuse(scaled_minutes(dcs))
+    scored = scored_windows(spark, dcs, look_back, out, scaled).where(F.col("split") == "test")
+    stats = target_stats(scaled)
     result = scored.join(stats, ["site"], "inner").select(
         "site", "label_time",
         inverse_scale(F.col("y"), F.col("lo"), F.col("hi")).alias("actual"),
@@ -146,8 +148,9 @@ def forecast_error_report(spark: SparkSession, folder: str, look_back: int = LOO
     """Per (site, split): windows, sse and mse (scaled) and rmse (physical)."""
     dcs = read_table(spark, folder, "dcs_wide")
     out = run_folder(spark, "forecast_error_report")
-    scored = scored_windows(spark, dcs, look_back, out)
-    stats = target_stats(scaled_minutes(dcs))
+    scaled = reuse(scaled_minutes(dcs))
+    scored = scored_windows(spark, dcs, look_back, out, scaled)
+    stats = target_stats(scaled)
     err = (F.col("y") - F.col("prediction"))
     report = (scored.groupBy("site", "split")
               .agg(F.count("*").alias("windows"), F.sum(err * err).alias("sse"))
@@ -164,7 +167,7 @@ def forecast_next_step(spark: SparkSession, folder: str, look_back: int = LOOK_B
     """
     dcs = read_table(spark, folder, "dcs_wide")
     out = run_folder(spark, "forecast_next_step")
-    scaled = scaled_minutes(dcs)
+    scaled = reuse(scaled_minutes(dcs))
     rows = feature_rows(scaled, FEATURES)
     ranked = assign_positions(rows, ["site"], ["minute"], F.date_trunc("day", F.col("minute")))
     sizes = rows.groupBy("site").agg(F.count("*").alias("n"), F.max("minute").alias("last_minute"))
@@ -173,7 +176,7 @@ def forecast_next_step(spark: SparkSession, folder: str, look_back: int = LOOK_B
     last = (tail.groupBy("site", "last_minute")
             .agg(F.sort_array(F.collect_list(F.struct("position", "features"))).alias("s"))
             .select("site", "last_minute", F.transform("s", lambda e: e["features"]).alias("x")))
-    windows = materialize(steam_windows(dcs, look_back), os.path.join(out, "windows"))
+    windows = materialize(steam_windows(dcs, look_back, scaled), os.path.join(out, "windows"))
     models = fit_site_models(spark, windows, look_back, out)
     summarized = _with_summary(last, look_back, len(FEATURES), TARGET_INDEX)
     scored = predict(summarized, models, ["site"], "summary").select("site", "last_minute", "prediction")
@@ -188,8 +191,8 @@ def forecast_next_step(spark: SparkSession, folder: str, look_back: int = LOOK_B
 def block_sequences(spark: SparkSession, folder: str, length: int = BLOCK_LENGTH) -> DataFrame:
     """Blocks of `length` rows of power and its top three drivers, with next-step targets."""
     dcs = read_table(spark, folder, "dcs_wide")
-    scaled = scaled_minutes(dcs, eps=BLOCK_EPS)
-    ranks = (minute_driver_correlation(dcs).where((F.col("target") == "disp_pwr_m") & (F.col("rank") <= 3))
+    scaled = reuse(scaled_minutes(dcs, eps=BLOCK_EPS))
+    ranks = (reuse(minute_driver_correlation(dcs)).where((F.col("target") == "disp_pwr_m") & (F.col("rank") <= 3))
              .select("site", F.concat(F.lit("mean_"), F.col("driver")).alias("column"), F.col("rank").alias("idx")))
     chosen = ranks.unionByName(scaled.select("site").distinct()
                                .select("site", F.lit("mean_disp_pwr_m").alias("column"), F.lit(0).alias("idx")))

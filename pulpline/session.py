@@ -69,3 +69,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def reuse(df):
+    """Checkpoint a DataFrame that several later steps read.
+
+    The rows are written once to the checkpoint folder and the lineage is
+    cut, so the steps that follow do not recompute the plan, and a lost
+    executor does not force a recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -1,10 +1,11 @@
 """Field-level upserts on an append-only update log.
 
-Writes are stored in long form (key..., field, value, seq) where `seq` is
-the write sequence number.  Resolving the log keeps, per key and field, the
-value of the latest write that carried a non-null value: a later null never
-erases an earlier value, and re-appending the same updates resolves to the
-same table.  The resolve is one grouped aggregate with fixed-width buffers.
+Every write appends rows (key..., one column per field, seq), where `seq`
+is the write sequence number and a field the write does not carry is null.
+Resolving the log keeps, per key and field, the value of the latest write
+that carried a non-null value: a later null never erases an earlier value,
+and re-appending the same updates resolves to the same table.  The resolve
+is one grouped aggregate with fixed-width buffers.
 """
 
 from __future__ import annotations
@@ -13,18 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def to_updates(df: DataFrame, keys: list[str], fields: list[str], seq: int) -> DataFrame:
-    """Wide rows to long update records with write sequence `seq`."""
-    long = df.select(*keys, *[F.col(f).cast("double").alias(f) for f in fields]).unpivot(
-        keys, fields, "field", "value")
-    return long.withColumn("seq", F.lit(seq).cast("long"))
+def to_updates(df: DataFrame, keys: list[str], fields: list[str], seq: int,
+               all_fields: list[str] | None = None) -> DataFrame:
+    """Rows of one write, with every field of `all_fields` (null when not carried)."""
+    columns = all_fields or fields
+    carried = set(fields)
+    return df.select(*keys, *[(F.col(f) if f in carried else F.lit(None)).cast("double").alias(f)
+                              for f in columns], F.lit(seq).cast("long").alias("seq"))
 
 
 def resolve_fields(log: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """One wide row per key present in the log; latest non-null write per field."""
-    aggs = []
-    for f in fields:
-        mine = F.col("field") == f
-        order = F.when(mine & F.col("value").isNotNull(), F.col("seq"))
-        aggs.append(F.max_by(F.when(mine, F.col("value")), order).alias(f))
+    """One row per key present in the log; the latest non-null write per field."""
+    aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f) for f in fields]
     return log.groupBy(*keys).agg(*aggs)

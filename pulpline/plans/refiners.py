@@ -34,6 +34,7 @@ GRID_END = "2018-12-31 23:59:59"
 STEP_SECONDS = 15
 INT_COLS = ["am2", "flow_s"]
 SLOTS_PER_DAY = 86400 // STEP_SECONDS
+MERGED_FIELDS = FIELDS + ["prod", "kw_bu1", "kw_bu2"]
 
 
 def _fill_sql() -> str:
@@ -181,7 +182,8 @@ def refiner_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     filled = gap_fill(read_table(spark, folder, "refiner_samples"))
     store = run_folder(spark, "refiner_gap_fill")
     table = materialize(filled, os.path.join(store, "filled"))
-    to_updates(table, KEY, FIELDS, seq=1).write.parquet(os.path.join(store, "refiner_updates"))
+    to_updates(table, KEY, FIELDS, seq=1, all_fields=MERGED_FIELDS).write.parquet(
+        os.path.join(store, "refiner_updates"))
     return table
 
 
@@ -218,10 +220,9 @@ def refiner_production(spark: SparkSession, folder: str) -> DataFrame:
     """Production per sample, written back as a field of the refiner measurement."""
     result = production(read_table(spark, folder, "refiner_samples"))
     store = run_folder(spark, "refiner_production")
-    path = write_measurement(to_updates(result, KEY, ["prod"], seq=2), store, "refiner_updates",
-                             time_col="time")
-    return (spark.read.parquet(path).where(F.col("field") == "prod")
-            .select(*KEY, F.col("value").alias("prod")))
+    path = write_measurement(to_updates(result, KEY, ["prod"], seq=2, all_fields=MERGED_FIELDS), store,
+                             "refiner_updates", time_col="time")
+    return spark.read.parquet(path).select(*KEY, "prod")
 
 
 def unit_powers(samples: DataFrame) -> DataFrame:
@@ -239,7 +240,8 @@ def refiner_unit_power(spark: SparkSession, folder: str) -> DataFrame:
     result = unit_powers(read_table(spark, folder, "refiner_samples"))
     store = run_folder(spark, "refiner_unit_power")
     table = materialize(result, os.path.join(store, "unit_power"))
-    to_updates(table, KEY, ["kw_bu1", "kw_bu2"], seq=3).write.parquet(os.path.join(store, "refiner_updates"))
+    to_updates(table, KEY, ["kw_bu1", "kw_bu2"], seq=3, all_fields=MERGED_FIELDS).write.parquet(
+        os.path.join(store, "refiner_updates"))
     return table
 
 
@@ -255,15 +257,12 @@ def refiner_unit_power_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return unit_power_hourly(read_table(spark, folder, "refiner_samples"))
 
 
-MERGED_FIELDS = FIELDS + ["prod", "kw_bu1", "kw_bu2"]
-
-
 def field_upsert(samples: DataFrame) -> DataFrame:
     """Base samples merged with gap fill, production and unit power updates."""
-    base = to_updates(distinct_samples(samples), KEY, FIELDS, seq=0)
-    fills = to_updates(gap_fill(samples), KEY, FIELDS, seq=1)
-    prods = to_updates(production(samples), KEY, ["prod"], seq=2)
-    units = to_updates(unit_powers(samples), KEY, ["kw_bu1", "kw_bu2"], seq=3)
+    base = to_updates(distinct_samples(samples), KEY, FIELDS, seq=0, all_fields=MERGED_FIELDS)
+    fills = to_updates(gap_fill(samples), KEY, FIELDS, seq=1, all_fields=MERGED_FIELDS)
+    prods = to_updates(production(samples), KEY, ["prod"], seq=2, all_fields=MERGED_FIELDS)
+    units = to_updates(unit_powers(samples), KEY, ["kw_bu1", "kw_bu2"], seq=3, all_fields=MERGED_FIELDS)
     log = base.unionByName(fills).unionByName(prods).unionByName(units)
     return resolve_fields(log, KEY, MERGED_FIELDS)
 

@@ -78,6 +78,7 @@ def test_upsert_latest_non_null_wins_and_is_idempotent(spark):
     base = spark.createDataFrame([("p", 1.0, 2.0)], "k string, a double, b double")
     upd = spark.createDataFrame([("p", None, 5.0), ("q", 7.0, None)], "k string, a double, b double")
     log = to_updates(base, ["k"], ["a", "b"], 0).unionByName(to_updates(upd, ["k"], ["a", "b"], 1))
+    assert log.columns == ["k", "a", "b", "seq"]
     once = sorted(tuple(r) for r in resolve_fields(log, ["k"], ["a", "b"]).collect())
     twice = sorted(tuple(r) for r in resolve_fields(log.unionByName(to_updates(upd, ["k"], ["a", "b"], 2)),
                                                     ["k"], ["a", "b"]).collect())

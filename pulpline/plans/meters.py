@@ -69,6 +69,13 @@ METER_REJECTS_SQL = ("WITH " + MESSAGES_SQL
                      + "SELECT topic, payload, received_at, reason FROM classified "
                        "WHERE candidate AND reason IS NOT NULL")
 
+METER_ACKS_SQL = ("WITH " + MESSAGES_SQL + """
+SELECT rqi, received_at, CAST(2001 AS INTEGER) AS rsc, '/oneM2M/resp/cse-site/energy-analyzer/json' AS topic,
+       CAST(json_object('rsc', 2001, 'to', '/cse-site', 'fr', 'energy-analyzer', 'rqi', rqi, 'pc', '') AS VARCHAR)
+         AS body
+FROM accepted
+""")
+
 METER_POLL_CYCLES_SQL = "WITH " + MESSAGES_SQL + f"""
 , firsts AS (SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY rqi ORDER BY received_at) = 1),
 ordered AS (

@@ -43,8 +43,8 @@ SELECT file_name, CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS ord
 FROM workbook_rows WHERE ends_with(file_name, '.xlsx') GROUP BY file_name
 """
 
-HISTORIAN_SHEET_LOAD_SQL = f"""
-WITH sheets AS (
+HISTORIAN_CELLS_SQL = f"""
+sheets AS (
   SELECT * FROM workbook_rows WHERE regexp_matches(file_name, '(^|/)export/') AND sheet = 'Sheet1'
 ),
 last AS (SELECT file_name, max(row_no) AS last_row FROM sheets GROUP BY file_name),
@@ -65,11 +65,22 @@ vals AS (
   FROM data d JOIN head h ON h.file_name = d.file_name AND h.col = d.col
   WHERE d.time IS NOT NULL
 )
+"""
+
+HISTORIAN_SHEET_LOAD_SQL = "WITH " + HISTORIAN_CELLS_SQL + f"""
 SELECT measurement, tag, time, arg_max(CAST(txt AS DOUBLE), (file_name, row_no)) AS value
 FROM vals WHERE {_IS_NUM.format(x='txt')}
 GROUP BY measurement, tag, time
 """
 
+REFINER_ROUTING_LOAD_SQL = "WITH " + HISTORIAN_CELLS_SQL + f"""
+SELECT split_part(v.file_name, '/', 1) AS area, r.asset, r.field, v.time,
+       arg_max(CAST(v.txt AS DOUBLE), (v.file_name, v.row_no)) AS value
+FROM vals v JOIN refiner_routes r ON r.raw_tag = v.tag
+WHERE {_IS_NUM.format(x='v.txt')}
+GROUP BY ALL
+"""
+
 UPP_WORKBOOK_LOAD_SQL = f"""
 WITH sheets AS (
   SELECT * FROM workbook_rows WHERE regexp_matches(file_name, '(^|/)upp/') AND sheet_index = 1

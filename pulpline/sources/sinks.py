@@ -82,3 +82,18 @@ def materialize(df: DataFrame, folder: str, partition_cols: list[str] | None = N
     spark = df.sparkSession
     back = spark.read.parquet(folder)
     return back.select(*df.columns)
+
+
+def to_points(df: DataFrame, measurement: str, tags: list[str], fields: list[str],
+              time: str | None = None) -> DataFrame:
+    """Tagged points: measurement, a tag map, a field map without nulls, and time.
+
+    A missing time column stamps the points with the time they are built.
+    """
+    tag_map = F.create_map(*[x for t in tags for x in (F.lit(t), F.col(f"`{t}`").cast("string"))])
+    field_map = F.map_filter(
+        F.create_map(*[x for f in fields for x in (F.lit(f), F.col(f"`{f}`").cast("double"))]),
+        lambda k, v: v.isNotNull())
+    stamp = F.coalesce(F.col(time), F.current_timestamp()) if time else F.current_timestamp()
+    return df.select(F.lit(measurement).alias("measurement"), tag_map.alias("tags"),
+                     field_map.alias("fields"), stamp.alias("time"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.functions.kpi import production_rate, unit_power
+from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.series import (filled_value, grid_blocks, neighbours, regular_grid,
                                        truncate_toward_zero)
 from pulpline.operators.upsert import resolve_fields, to_updates
@@ -193,7 +194,7 @@ def gap_report(samples: DataFrame) -> DataFrame:
     micros = F.unix_micros(F.col("time"))
     on_slot = F.pmod(micros, F.lit(STEP_SECONDS * 1_000_000)) == 0
     nulls = sum((F.col(f"has_{f}") & F.col(f).isNull()).cast("long") for f in FIELDS)
-    tagged = (rows.join(F.broadcast(reported), ["site", "asset"], "inner")
+    tagged = (rows.join(sized_broadcast(reported), ["site", "asset"], "inner")
               .withColumn("on_slot", on_slot).withColumn("nulls", nulls))
     return (tagged.groupBy("site", "asset", F.to_date("time").alias("day"))
             .agg(F.lit(SLOTS_PER_DAY).cast("long").alias("expected"),

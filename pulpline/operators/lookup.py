@@ -18,3 +18,15 @@ def sized_broadcast(lookup: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS) -> D
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def small_values(lookup: DataFrame, column: str, max_values: int = 10_000) -> list | None:
+    """Distinct values of a dictionary column, or None when there are too many.
+
+    Used to push a dictionary's keys into the scan of a large table as an
+    IN filter, so Parquet skips row groups that hold none of them.
+    """
+    rows = lookup.select(column).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        return None
+    return [r[0] for r in rows]

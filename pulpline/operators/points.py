@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pulpline.functions.timefn import from_epoch
 from pulpline.functions.values import OK, value_number, value_status
-from pulpline.operators.lookup import sized_broadcast
+from pulpline.operators.lookup import sized_broadcast, small_values
 
 POINT_KEY = ["site", "line", "tag_id", "ts_ns"]
 
@@ -48,11 +48,14 @@ def stored_points(cleaned: DataFrame, extra_keys: list[str] | None = None) -> Da
 
 def mapped_readings(readings: DataFrame, tag_map: DataFrame,
                     names: list[str] | None = None,
-                    lines: list[str] | None = None) -> DataFrame:
+                    lines: list[str] | None = None,
+                    scan_filter: bool = True) -> DataFrame:
     """Readings whose (line, tag_id) is in the tag map, with the mapped `name`.
 
     `names` and `lines` restrict the dictionary before the join, so only the
-    readings of those signals are scanned onwards.
+    readings of those signals are scanned onwards; with `scan_filter` their
+    raw tags also filter the scan.  A stream turns that off, because its
+    watermark must advance on every arriving reading.
     """
     dictionary = tag_map.select(F.col("line").alias("map_line"),
                                 F.col("raw_tag"), F.col("name"))
@@ -60,6 +63,11 @@ def mapped_readings(readings: DataFrame, tag_map: DataFrame,
         dictionary = dictionary.where(F.col("name").isin(list(names)))
     if lines is not None:
         dictionary = dictionary.where(F.col("map_line").isin(list(lines)))
+    if scan_filter and (names is not None or lines is not None):
+        # Only some signals are wanted: their raw tags go into the scan filter.
+        tags = small_values(dictionary, "raw_tag")
+        if tags is not None:
+            readings = readings.where(F.col("tag_id").isin(tags))
     dictionary = sized_broadcast(dictionary)
     cond = (readings["line"] == dictionary["map_line"]) & (readings["tag_id"] == dictionary["raw_tag"])
     return readings.join(dictionary, cond, "inner").drop("map_line", "raw_tag")

@@ -42,7 +42,7 @@ def energy_per_ton_stream(readings: DataFrame, tag_map: DataFrame, lateness: str
     timed = (readings.withColumn("time", from_epoch(F.col("ts_ns"), "ns"))
              .withWatermark("time", lateness))
     mapped = mapped_readings(timed.select("rid", "site", "line", "tag_id", "ts_ns", "time", "value"),
-                             tag_map, names=[POWER, PRODUCTION])
+                             tag_map, names=[POWER, PRODUCTION], scan_filter=False)
     cleaned = (mapped.withColumn("status_code", value_status(F.col("value")))
                .withColumn("num", value_number(F.col("value"))))
     points = (cleaned.groupBy("site", "line", "tag_id", "name", "ts_ns", "time")

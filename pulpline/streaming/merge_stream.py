@@ -136,7 +136,8 @@ def _merge_key(delay: int):
 def merge_stream(readings: DataFrame, tag_map: DataFrame, line: str = "onp", delay_seconds: int = 0) -> DataFrame:
     """Streaming rows of written seconds and dropped late readings."""
     mapped = mapped_readings(readings.where(F.col("line") == line)
-                             .select("rid", "site", "line", "ts_ns", "tag_id", "value"), tag_map, lines=[line])
+                             .select("rid", "site", "line", "ts_ns", "tag_id", "value"), tag_map, lines=[line],
+                             scan_filter=False)
     valid = (mapped
              .select("site", "line", "rid", "tag_id", "name", "ts_ns",
                      value_number(F.col("value")).alias("num"),

@@ -41,3 +41,9 @@ def test_to_points_drops_null_fields(spark):
     df = spark.createDataFrame([("p1", 1.0, None)], "id string, a double, b double")
     row = to_points(df, "three_phase", ["id"], ["a", "b"]).first()
     assert row["tags"] == {"id": "p1"} and row["fields"] == {"a": 1.0} and row["time"] is not None
+
+
+def test_selected_tags_reach_the_scan(spark, sf001):
+    df = energy.energy_per_ton(read_table(spark, sf001, "tag_readings"), read_table(spark, sf001, "tag_map"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "In(tag_id" in plan

@@ -47,3 +47,22 @@ def test_selected_tags_reach_the_scan(spark, sf001):
     df = energy.energy_per_ton(read_table(spark, sf001, "tag_readings"), read_table(spark, sf001, "tag_map"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "In(tag_id" in plan
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from pulpline.plans import merge
+
+    readings = read_table(spark, sf001, "tag_readings")
+    tag_map = read_table(spark, sf001, "tag_map")
+    def rounded(row):
+        # Sums in another order differ in the last bits only.
+        return tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row)
+
+    results = []
+    for partitions in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        energy_rows = sorted(rounded(r) for r in energy.energy_per_ton(readings, tag_map).collect())
+        late = sorted(tuple(r) for r in merge.late_reading_report(readings, tag_map).collect())
+        results.append((energy_rows, late))
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert results[0] == results[1]

@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Upper bound of rows per written file, so a hot partition value still
+# lands in files of bounded size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def measurement_path(store: str, name: str) -> str:
     return os.path.join(store, name)
 
@@ -28,7 +33,7 @@ def write_measurement(df: DataFrame, store: str, name: str,
     if time_col is not None:
         out = out.withColumn("date", F.to_date(F.col(time_col)))
         parts.append("date")
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
@@ -75,7 +80,7 @@ def materialize(df: DataFrame, folder: str, partition_cols: list[str] | None = N
     Used for job results: the written table is the job's output, and the
     read-back cuts the lineage so later actions do not recompute the plan.
     """
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(folder)

@@ -67,3 +67,36 @@ def test_energy_intensity(spark):
 def test_row_sum(spark):
     df = spark.createDataFrame([(1.0, None), (None, None)], "a double, b double")
     assert [r[0] for r in df.select(row_sum(F.col("a"), F.col("b"))).collect()] == [1.0, 0.0]
+
+
+def _python_rules(cell):
+    """The cleaning rules written out in plain Python, as a second opinion."""
+    import re
+
+    if cell is None:
+        return "missing", None
+    text = cell.strip(" \t\r")
+    text = text.replace("..", ".", 1)
+    words = {"Shutdown", "Calc Failed", "Bad Input", "Out of Serv", "I/O Timeout", "Pt Created", "Bad Output",
+             "Intf Shut", "Not Connect", "Scan Timeout", "Configure", "No Data"}
+    if text == "" or text in words or re.fullmatch(r"[+-]?(nan|inf|infinity)", text, re.IGNORECASE):
+        return "missing", None
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return "ok", float(text)
+    return "rejected", None
+
+
+def test_cleaning_matches_plain_rules_on_random_cells(spark):
+    import random
+
+    rng = random.Random(17)
+    pieces = ["1", "23", ".", "..", "-", "+", "e", "E", "5", " ", "\t", "\r", ",", "NaN", "inf", "Shutdown", "x", "0"]
+    cells = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 5))) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(c,) for c in cells], "value string")
+    out = df.select("value", status_name(value_status(F.col("value"))).alias("s"),
+                    value_number(F.col("value")).alias("n")).collect()
+    for row in out:
+        status, num = _python_rules(row["value"])
+        assert row["s"] == status, repr(row["value"])
+        if status == "ok":
+            assert row["n"] == pytest.approx(num), repr(row["value"])

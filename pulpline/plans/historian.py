@@ -9,6 +9,8 @@
 * `duplicate_readings` — readings stored more than once.
 * `reading_point_compaction` — the store rewritten with one row per point.
 * `tag_normalize` — short normalized tag names.
+* `reading_quality_daily` — per tag and day, the share of stored points
+  that are usable, missing or rejected, to watch historian health.
 """
 
 from __future__ import annotations
@@ -101,6 +103,15 @@ SELECT rid, site, line, ts_ns, tag_id, value, arrival_time, copies FROM (
 ) WHERE rn = 1
 """
 
+READING_QUALITY_DAILY_SQL = "WITH " + STORED_POINTS_SQL + """
+SELECT site, line, tag_id, CAST(time AS DATE) AS day, count(*) AS points,
+       count(*) FILTER (WHERE status = 'ok') AS ok,
+       count(*) FILTER (WHERE status = 'missing') AS missing,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE status = 'ok') / count(*) AS ok_share
+FROM stored GROUP BY site, line, tag_id, CAST(time AS DATE)
+"""
+
 TAG_NORMALIZE_SQL = """
 SELECT raw_tag,
   CASE WHEN strpos(raw_tag, 'NPL') > 0
@@ -141,6 +152,23 @@ def reading_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     return table.drop("value")
 
 
+def quality_daily(readings: DataFrame) -> DataFrame:
+    """Per (site, line, tag_id, UTC day): stored points by status and the ok share."""
+    points = cleaned_points(readings)
+    code = F.col("status_code")
+    return (points.groupBy("site", "line", "tag_id", F.to_date("time").alias("day"))
+            .agg(F.count("*").alias("points"),
+                 F.count(F.when(code == 0, 1)).alias("ok"),
+                 F.count(F.when(code == 1, 1)).alias("missing"),
+                 F.count(F.when(code == 2, 1)).alias("rejected"))
+            .withColumn("ok_share", F.col("ok") / F.col("points")))
+
+
+def reading_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily historian health per tag: how many stored points are usable."""
+    return quality_daily(read_table(spark, folder, "tag_readings"))
+
+
 def unmapped_readings(readings: DataFrame, tag_map: DataFrame) -> DataFrame:
     """Readings whose (line, tag_id) has no tag map entry."""
     dictionary = sized_broadcast(tag_map.select(F.col("line").alias("map_line"), "raw_tag"))

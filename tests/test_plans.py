@@ -3,10 +3,6 @@ runs per row in the hot paths, and builders of points keep only values."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import functions as F
-
 from pulpline.plans import control_system, energy, signal_stats
 from pulpline.sources.sinks import to_points
 from pulpline.sources.tables import read_table

@@ -72,3 +72,14 @@ def test_significance_filter(spark):
     out = {r["driver"]: r for r in significant(df).collect()}
     assert set(out) == {"a", "d"}
     assert out["d"]["p_value"] == 0.0
+
+
+def test_resample_buckets_with_origin(spark):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    rows = [("s", 1.0, "2018-11-01 00:42:59"), ("s", 3.0, "2018-11-01 00:43:00"), ("s", 5.0, "2018-11-01 01:42:00")]
+    df = spark.createDataFrame(rows, "g string, num double, t string").withColumn("time", F.col("t").cast("timestamp"))
+    out = sorted((r["bucket"], r["n"], r["mean"]) for r in aggregate.resample(df, ["g"], "num", 3600, 43 * 60).collect())
+    assert out == [(datetime.datetime(2018, 10, 31, 23, 43), 1, 1.0), (datetime.datetime(2018, 11, 1, 0, 43), 2, 4.0)]

@@ -75,9 +75,9 @@ def pack_chunks(points: DataFrame, size: int = CHUNK_SECONDS) -> DataFrame:
                  F.to_json(F.map_from_entries(F.sort_array(F.collect_list(entry)))).alias("payload")))
 
 
-def epoch_matrix_chunks(spark: SparkSession, folder: str) -> DataFrame:
+def epoch_matrix_chunks(spark: SparkSession, folder: str, size: int = CHUNK_SECONDS) -> DataFrame:
     """Chunk records, written to the store table."""
-    chunks = pack_chunks(series_points(read_table(spark, folder, "epoch_matrix")))
+    chunks = pack_chunks(series_points(read_table(spark, folder, "epoch_matrix")), size)
     out = os.path.join(run_folder(spark, "epoch_matrix_chunks"), "chunks")
     return materialize(chunks, out, partition_cols=["series"]).select(*chunks.columns)
 
@@ -90,8 +90,9 @@ def synthetic_sequence(matrix: DataFrame, start: int = SEQUENCE_START, step: int
                          F.timestamp_seconds(F.lit(start) + F.col("position") * F.lit(step)).alias("time"))
 
 
-def synthetic_time_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    return synthetic_sequence(read_table(spark, folder, "epoch_matrix"))
+def synthetic_time_sequence(spark: SparkSession, folder: str, start: int = SEQUENCE_START,
+                            step: int = 1) -> DataFrame:
+    return synthetic_sequence(read_table(spark, folder, "epoch_matrix"), start, step)
 
 
 def earliest_rows(matrix: DataFrame, limit: int) -> DataFrame:

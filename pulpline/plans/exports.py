@@ -104,9 +104,9 @@ def export_points(cells: DataFrame) -> DataFrame:
             .agg(F.max_by("num", "line_no").alias("value")))
 
 
-def tsv_export_load(spark: SparkSession, folder: str) -> DataFrame:
+def tsv_export_load(spark: SparkSession, folder: str, tz: str = LOCAL_ZONE) -> DataFrame:
     """Long points; rejected cells are written with file, line and tag."""
-    cells = export_cells(read_table(spark, folder, "export_lines"))
+    cells = export_cells(read_table(spark, folder, "export_lines"), tz)
     out = run_folder(spark, "tsv_export_load")
     rejected(cells).select("file_name", "line_no", "tag", "cell").write.parquet(os.path.join(out, "rejected"))
     return export_points(cells)
@@ -129,8 +129,8 @@ def forward_filled(lines: DataFrame, tz: str = LOCAL_ZONE, block_lines: int = FI
             .where(F.col("value").isNotNull()))
 
 
-def tsv_export_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
-    return forward_filled(read_table(spark, folder, "export_lines"))
+def tsv_export_forward_fill(spark: SparkSession, folder: str, tz: str = LOCAL_ZONE) -> DataFrame:
+    return forward_filled(read_table(spark, folder, "export_lines"), tz)
 
 
 def meter_points(lines: DataFrame, measurement: str = "three_phase", equip: str = "meter",
@@ -148,9 +148,10 @@ def meter_points(lines: DataFrame, measurement: str = "three_phase", equip: str
                     F.coalesce(F.col("fields"), empty).alias("fields")))
 
 
-def three_phase_meter_points(spark: SparkSession, folder: str) -> DataFrame:
+def three_phase_meter_points(spark: SparkSession, folder: str, measurement: str = "three_phase",
+                             equip: str = "meter", factory: str = "mill", tz: str = LOCAL_ZONE) -> DataFrame:
     """Meter points, written with id, equip and factory as tags."""
-    points = meter_points(read_table(spark, folder, "export_lines"))
+    points = meter_points(read_table(spark, folder, "export_lines"), measurement, equip, factory, tz)
     out = run_folder(spark, "three_phase_meter_points")
     path = write_measurement(points, out, "three_phase", time_col="time", partition_cols=["equip", "factory"])
     return spark.read.parquet(path).select(*points.columns)

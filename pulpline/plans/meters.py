@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pulpline.operators.series import neighbours_before
 from pulpline.session import run_folder
-from pulpline.sources.messages import (acknowledgements, accepted_readings, rejected_messages)
+from pulpline.sources.messages import (REPLY_FROM, REPLY_TO, REPLY_TOPIC, acknowledgements, accepted_readings,
+                                       rejected_messages)
 from pulpline.sources.tables import read_table
 
 CYCLE_MARKER = "31HT-MAIN"
@@ -104,8 +105,9 @@ def meter_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def meter_acks(spark: SparkSession, folder: str) -> DataFrame:
-    return acknowledgements(accepted_readings(read_table(spark, folder, "meter_messages")))
+def meter_acks(spark: SparkSession, folder: str, to: str = REPLY_TO, fr: str = REPLY_FROM,
+               topic: str = REPLY_TOPIC) -> DataFrame:
+    return acknowledgements(accepted_readings(read_table(spark, folder, "meter_messages")), to, fr, topic)
 
 
 def poll_cycles(readings: DataFrame, marker: str = CYCLE_MARKER,
@@ -134,5 +136,6 @@ def poll_cycles(readings: DataFrame, marker: str = CYCLE_MARKER,
                     (F.col("loads") == expected).alias("complete")))
 
 
-def meter_poll_cycles(spark: SparkSession, folder: str) -> DataFrame:
-    return poll_cycles(accepted_readings(read_table(spark, folder, "meter_messages")))
+def meter_poll_cycles(spark: SparkSession, folder: str, marker: str = CYCLE_MARKER,
+                      expected: int = CYCLE_LOADS) -> DataFrame:
+    return poll_cycles(accepted_readings(read_table(spark, folder, "meter_messages")), marker, expected)

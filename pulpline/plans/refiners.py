@@ -178,9 +178,10 @@ def gap_fill(samples: DataFrame, start: str = GRID_START, end: str = GRID_END,
             .select("site", "asset", time, *out))
 
 
-def refiner_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+def refiner_gap_fill(spark: SparkSession, folder: str, start: str = GRID_START, end: str = GRID_END,
+                     step_seconds: int = STEP_SECONDS, int_cols: list[str] | None = None) -> DataFrame:
     """Gap-filled grid rows, appended to the refiner update log and returned."""
-    filled = gap_fill(read_table(spark, folder, "refiner_samples"))
+    filled = gap_fill(read_table(spark, folder, "refiner_samples"), start, end, step_seconds, int_cols)
     store = run_folder(spark, "refiner_gap_fill")
     table = materialize(filled, os.path.join(store, "filled"))
     to_updates(table, KEY, FIELDS, seq=1, all_fields=MERGED_FIELDS).write.parquet(

@@ -127,8 +127,8 @@ def file_index(rows: DataFrame, suffix: str = ".xlsx", prefix_block: int = 8) ->
                          folder.alias("folder"), stem.alias("stem"), "sheets", "rows")
 
 
-def workbook_file_index(spark: SparkSession, folder: str) -> DataFrame:
-    return file_index(read_table(spark, folder, "workbook_rows"))
+def workbook_file_index(spark: SparkSession, folder: str, suffix: str = ".xlsx") -> DataFrame:
+    return file_index(read_table(spark, folder, "workbook_rows"), suffix)
 
 
 def historian_cells(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ FANOUT = 16
 
 
 def run_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n, k1, k2, routes, tokens) per row of `docs`.
+    """(id, text_key, n, k1, k2, routes, tokens) per row of `docs`.
 
     n is the number of distinct runs of `size` words, (k1, k2) identify the
     set, routes are its smallest hashes and tokens all of them, 32 bits each.
@@ -46,13 +46,13 @@ def run_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str =
                     rows["k2"].append(int(np.bitwise_xor.reduce(own * (own | np.uint64(1))).view(np.int64)) if len(own) else 0)
                     rows["routes"].append(own[:ROUTES].view(np.int64))
                     rows["tokens"].append(np.sort(own.astype(np.uint32)).tobytes())
-                ids = batch.column(0).slice(chunk.first, len(chunk))
+                ids, keys = (batch.column(i).slice(chunk.first, len(chunk)) for i in (0, 2))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(rows["n"], pa.int64()), pa.array(rows["k1"], pa.int64()),
+                    [ids, keys, pa.array(rows["n"], pa.int64()), pa.array(rows["k1"], pa.int64()),
                      pa.array(rows["k2"], pa.int64()), pa.array(rows["routes"], pa.list_(pa.int64())),
-                     pa.array(rows["tokens"], pa.binary())], ["id", "n", "k1", "k2", "routes", "tokens"])
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        build, "id long, n long, k1 long, k2 long, routes array<long>, tokens binary")
+                     pa.array(rows["tokens"], pa.binary())], ["id", "text_key", "n", "k1", "k2", "routes", "tokens"])
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.xxhash64(text_col)).mapInArrow(
+        build, "id long, text_key long, n long, k1 long, k2 long, routes array<long>, tokens binary")
 
 
 class SignatureTree:
@@ -190,7 +190,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     Returns one row per row of `docs`: doc_id, n_shingles, component_id (the
     smallest id reachable by links).  A null or empty text has no runs and
     links with nothing; rows with a null id take part in no link and are their
-    own component (null).  Repeated rows each keep their row.
+    own component (null).  Repeated rows each keep their row.  text_key is a
+    hash of the row's text and group_key one of its component, null without links.
     """
     sets = save(run_sets(docs, size, id_col, text_col), "run-sets")
     known = sets.where("n > 0 AND id IS NOT NULL")
@@ -217,7 +218,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     named = nodes.select("k1", "k2", F.col("node").alias("least"), F.xxhash64("k1", "k2").alias("node")).join(parts, "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "component").select("k1", "k2", "component_id")
+    named = named.join(least, "component").select("k1", "k2", "component_id", F.col("component").alias("group_key"))
     return (sets.join(named, ["k1", "k2"], "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")))
+                    F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+                    "text_key", F.when(F.col("id").isNotNull(), F.col("group_key")).alias("group_key")))
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` without near duplicates: of every group of linked rows the one with the smallest id stays.
+
+    Rows equal in id and text are one row.  Rows that link with nothing (no
+    words, or a null id) stay.
+    """
+    found = similar_documents(docs, size, percent, id_col, text_col)
+    lone = found.where("group_key IS NULL").select("doc_id", "text_key")
+    first = found.where("doc_id = component_id AND group_key IS NOT NULL").groupBy("group_key").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*")
+    stay = lone.union(first).distinct().select(F.struct(F.col("doc_id").alias("id"), "text_key").alias("_stay"))
+    rows = docs.withColumn("_key", F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key")))
+    return (rows.join(stay, F.col("_key").eqNullSafe(F.col("_stay")), "left_semi").dropDuplicates(["_key"]).drop("_key"))

@@ -104,11 +104,17 @@ class Words:
     bounds: np.ndarray
 
 
-def words(chunk: Chunk) -> Words:
-    """Runs of bytes other than blanks, lower-cased in A-Z, of every text of the chunk."""
+def words(chunk: Chunk, marks: bool = True) -> Words:
+    """Runs of bytes other than blanks, lower-cased in A-Z, of every text of the chunk.
+
+    Without `marks`, ASCII punctuation and control characters part words too.
+    """
     data = chunk.data
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~is_blank(data)
+    if marks:
+        inside[1:-1] = ~is_blank(data)
+    else:
+        inside[1:-1] = (data >= 0x80) | ((data | np.uint8(32)) - np.uint8(97) < 26) | (data - np.uint8(48) < 10)
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = chunk.bounds[1:-1]

@@ -1,11 +1,15 @@
 """Documents whose sets of word runs overlap enough, found with signature trees.
 
-Every distinct set is sent to the groups of its smallest run hashes: sets with
-a Jaccard similarity s share none of their 12 smallest with probability below
-(1 - s)**12, which is 1e-9 at 0.85.  Inside a group a signature tree holds, in
-each node, the combined token bitmap and the size range of the sets below it.
-Walking the tree against itself drops every pair of nodes whose largest
-possible overlap is too small; pairs of sets that remain are counted exactly.
+Every distinct set is sent to the groups of its smallest run hashes, its
+sketch.  Inside a group a signature tree holds, in each node, the combined
+token bitmap and the size range of the sets below it.  Walking the tree against
+itself drops every pair of nodes whose largest possible overlap is too small.
+A first walk over the sketches alone leaves out sets without a likely partner,
+so whole sets travel only where they are needed; a second walk over whole sets
+is followed by an exact count.
+
+Two sets with a Jaccard similarity of 0.8 share fewer than 7 of their 24
+smallest hashes with a probability of about 1e-8, so no link is lost in practice.
 """
 
 from __future__ import annotations
@@ -21,8 +25,9 @@ from pulpline.llm.components import connected_components
 from pulpline.llm.storage import save
 from pulpline.llm.textarrays import shingles, text_chunks, words
 
-#: Smallest run hashes by which a set is sent to groups.
-ROUTES = 12
+#: Smallest run hashes of a set that make up its sketch, and how many of them linked sets share at least.
+SKETCH = 24
+SHARED = 7
 #: A group with more sets is compared in parts of about this many.
 PART_SETS = 2000
 FANOUT = 16
@@ -44,7 +49,7 @@ def run_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str =
                     rows["n"].append(len(own))
                     rows["k1"].append(int(own.sum(dtype=np.uint64).view(np.int64)))
                     rows["k2"].append(int(np.bitwise_xor.reduce(own * (own | np.uint64(1))).view(np.int64)) if len(own) else 0)
-                    rows["routes"].append(own[:ROUTES].view(np.int64))
+                    rows["routes"].append(own[:SKETCH].view(np.int64))
                     rows["tokens"].append(np.sort(own.astype(np.uint32)).tobytes())
                 ids, keys = (batch.column(i).slice(chunk.first, len(chunk)) for i in (0, 2))
                 yield pa.RecordBatch.from_arrays(
@@ -56,20 +61,20 @@ def run_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str =
 
 
 class SignatureTree:
-    """Levels of nodes over sets in order of size; level 0 holds the sets themselves.
+    """Levels of nodes over token arrays in order of `sizes`; level 0 holds the sets themselves.
 
-    bits: OR of the bitmaps below a node; low, high: smallest and largest set;
-    spare: most tokens of one set that share a bit with another of its tokens.
+    Each node has the OR of the bitmaps below it, the smallest and largest
+    size, and the most tokens of one set that share a bit with another of its
+    tokens.
     """
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
-        width = 64
-        while width < 4 * np.median(sizes) and width < 1 << 14:
+        width, lengths = 64, np.array([len(s) for s in sets])
+        while width < 4 * np.median(lengths) and width < 1 << 14:
             width *= 2
         bits = np.zeros((len(sets), width), bool)
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        bits[owner, np.concatenate(sets) % width] = True
-        spare = sizes - bits.sum(axis=1)
+        bits[np.repeat(np.arange(len(sets)), lengths), np.concatenate(sets) % width] = True
+        spare = lengths - bits.sum(axis=1)
         packed = np.packbits(bits, axis=1).view(np.uint64)
         self.levels = [(packed, sizes, sizes, spare)]
         while len(packed) > 1:
@@ -79,10 +84,13 @@ class SignatureTree:
             self.levels.append((packed, np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
                                 np.maximum.reduceat(spare, at)))
 
-    def similar(self, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs i < j that may reach `percent`, with their largest possible overlap."""
+    def pairs(self, fits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs i < j with their largest possible overlap, as far as `fits` accepts the nodes above them.
+
+        fits(most, low, high, other low, other high) tells whether sets of such
+        sizes that share at most so many tokens may link.
+        """
         left = right = np.zeros(1, np.int64)
-        room = np.zeros(1, np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
             bits, low, high, spare = self.levels[depth]
             if depth < len(self.levels) - 1:
@@ -91,19 +99,47 @@ class SignatureTree:
                     (left, np.repeat(step, FANOUT)), (right, np.tile(step, FANOUT))))
                 keep = (left <= right) & (right < len(low))
                 left, right = left[keep], right[keep]
-            kept = []
+            kept = [(left[:0], right[:0], left[:0])]
             for at in range(0, len(left), 1 << 15):  # bounded working memory
                 a, b = left[at:at + (1 << 15)], right[at:at + (1 << 15)]
                 most = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(spare[a], spare[b])
-                most = np.minimum(most, np.minimum(high[a], high[b]))
-                # overlap o of sets of sizes x, y: 100 o >= percent (x + y - o)
-                fits = (100 + percent) * most >= percent * (low[a] + low[b])
-                kept.append((a[fits], b[fits], most[fits]))
-            left, right, room = (np.concatenate(x) for x in zip(*kept)) if kept else (left, right, room[:0])
+                ok = fits(most, low[a], high[a], low[b], high[b])
+                kept.append((a[ok], b[ok], most[ok]))
+            left, right, room = (np.concatenate(x) for x in zip(*kept))
         apart = left < right
         return left[apart], right[apart], room[apart]
 
 
+def promising(route: int, sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a group have a likely partner whose smallest common hash is the group's `route`.
+
+    Partners that share a smaller hash meet in that hash's group.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    tree = SignatureTree([(sketches[i] >> 32).astype(np.uint32) for i in order], sizes)
+    a, b, _ = tree.pairs(lambda most, low, high, low2, high2: (
+        (most >= np.minimum(SHARED, np.ceil(np.minimum(low, low2) * percent / 100)))
+        & (100 * high >= percent * low2) & (100 * high2 >= percent * low)))
+    smaller = np.concatenate([sketches[i][sketches[i] < route] for i in order])
+    owner = np.repeat(np.arange(len(order)), [np.count_nonzero(sketches[i] < route) for i in order])
+    values, place, count = np.unique(smaller, return_inverse=True, return_counts=True)
+    often = np.flatnonzero(count > 1)
+    if 0 < len(often) <= 4096:  # one bit for each smaller hash that several sets hold
+        number = np.full(len(values), -1)
+        number[often] = np.arange(len(often))
+        held = number[place] >= 0
+        bits = np.zeros((len(order), -(-len(often) // 64) * 64), bool)
+        bits[owner[held], number[place[held]]] = True
+        bits = np.packbits(bits, axis=1).view(np.uint64)
+        first = np.concatenate([np.zeros(0, bool), *(~(bits[a[k:k + 8192]] & bits[b[k:k + 8192]]).any(axis=1)
+                                                     for k in range(0, len(a), 8192))])
+        a, b = a[first], b[first]
+    out = np.zeros(len(order), bool)
+    out[order[a]] = out[order[b]] = True
+    return out
+
+
 def _root(parent: np.ndarray) -> np.ndarray:
     while True:
         up = parent[parent]
@@ -117,7 +153,9 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets], np.int64)
     order = np.argsort(sizes, kind="stable")
     if len(sets) > 2:
-        a, b, most = SignatureTree([sets[i] for i in order], sizes[order]).similar(percent)
+        # An overlap o of sets of sizes x and y links them if 100 o >= percent (x + y - o).
+        a, b, most = SignatureTree([sets[i] for i in order], sizes[order]).pairs(
+            lambda most, low, high, low2, high2: (100 + percent) * np.minimum(most, np.minimum(high, high2)) >= percent * (low + low2))
         a, b = order[a], order[b]
         likely = np.argsort(-most / (sizes[a] + sizes[b]), kind="stable")
         a, b = a[likely], b[likely]
@@ -144,38 +182,51 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return parent
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Table]]:
+    """Consecutive rows with one (route, part), also across batches; single rows are left out."""
+    key, held = None, []
+    for batch in batches:
+        route, part = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        cuts = np.flatnonzero((np.diff(route) != 0) | (np.diff(part) != 0)) + 1
+        for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(route)]):
+            if hi > lo and key != (route[lo], part[lo]):
+                if sum(map(len, held)) > 1:
+                    yield *key, pa.Table.from_batches(held).combine_chunks()
+                key, held = (int(route[lo]), int(part[lo])), []
+            held.append(batch.slice(lo, hi - lo))
+    if sum(map(len, held)) > 1:
+        yield *key, pa.Table.from_batches(held).combine_chunks()
+
+
+def _choose(percent: int):
+    """Rows (route, part, node) of the sets worth comparing, from (route, part, node, n, sketch)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, size = [], 0
+        for route, _, rows in _groups(batches):
+            sketch = rows["sketch"].chunk(0)
+            ends = np.cumsum(sketch.value_lengths().to_numpy())
+            good = promising(route, np.split(sketch.flatten().to_numpy(), ends[:-1]), rows["n"].to_numpy(), percent)
+            if good.any():
+                kept.append(rows.select(["route", "part", "node"]).filter(pa.array(good)))
+                size += len(kept[-1])
+            if size > 10_000:
+                yield from pa.concat_tables(kept).combine_chunks().to_batches()
+                kept, size = [], 0
+        if kept:
+            yield from pa.concat_tables(kept).combine_chunks().to_batches()
+    return run
+
+
 def _search(percent: int):
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-        """Consecutive rows with one (route, part), also across batches."""
-        key, ids, sets = None, [], []
-        for batch in batches:
-            route, part, node = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            tokens = batch.column(3)
-            cuts = np.flatnonzero((np.diff(route) != 0) | (np.diff(part) != 0)) + 1
-            for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(route)]):
-                if hi == lo:
-                    continue
-                if key != (route[lo], part[lo]):
-                    if len(ids) > 1:
-                        yield ids, sets
-                    key, ids, sets = (route[lo], part[lo]), [], []
-                ids += node[lo:hi].tolist()
-                sets += [np.frombuffer(tokens[i].as_buffer(), np.uint32) for i in range(lo, hi)]
-        if len(ids) > 1:
-            yield ids, sets
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [], []
-        for ids, sets in groups(batches):
-            for i, root in enumerate(linked(sets, percent).tolist()):
-                if root != i:
-                    a.append(ids[i])
-                    b.append(ids[root])
-            if len(a) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-                a, b = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-    return search
+    """Links (a, b) from (route, part, node, tokens)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, rows in _groups(batches):
+            nodes = rows["node"].to_numpy()
+            parent = linked([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["tokens"]], percent)
+            joined = np.flatnonzero(parent != np.arange(len(parent)))
+            if len(joined):
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[parent[joined]])], ["a", "b"])
+    return run
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -193,15 +244,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     own component (null).  Repeated rows each keep their row.  text_key is a
     hash of the row's text and group_key one of its component, null without links.
     """
-    sets = save(run_sets(docs, size, id_col, text_col), "run-sets")
-    known = sets.where("n > 0 AND id IS NOT NULL")
-    # Equal sets are one node, named by its smallest id; only one row of them carries the set on.
-    nodes = save(known.groupBy("k1", "k2").agg(F.min("id").alias("node")), "run-nodes")
-    holders = known.join(nodes.withColumnRenamed("node", "id"), ["k1", "k2", "id"]).dropDuplicates(["k1", "k2"])
-    # One id may stand on several texts; the set's key then tells its nodes apart.
-    holders = save(holders.select(F.xxhash64("k1", "k2").alias("node"), "n", "routes", "tokens"), "run-holders")
-    routes = holders.select("node", "n", F.explode("routes").alias("route"))
-    shared = routes.groupBy("route").agg(F.count("*").alias("members")).where("members > 1")
+    sets = run_sets(docs, size, id_col, text_col).withColumn("node", F.xxhash64("k1", "k2"))
+    sets = save(sets, "run-sets")
+    # Equal sets are one node; only its row with the smallest id carries the set on.
+    nodes = sets.where("n > 0 AND id IS NOT NULL").groupBy("node").agg(
+        F.min(F.struct("id", "text_key", "n", "routes")).alias("row")).select("node", "row.*")
+    nodes = save(nodes, "run-nodes")
+    routes = nodes.select("node", "n", F.explode("routes").alias("route"), F.col("routes").alias("sketch"))
+    shared = (nodes.select(F.explode("routes").alias("route")).groupBy("route").agg(F.count("*").alias("members"))
+              .where("members > 1"))
     # Linked sets differ in size by the threshold's ratio at most: a large group is cut into size
     # bands, and a band into parts; each set meets its own band and the next one.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100 / percent)) + 1e-9))
@@ -210,16 +261,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     cells = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.flatten(F.transform(
         F.array(band, band + 1), lambda s: F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
                                                        lambda p: F.xxhash64(s, F.least(p, F.col("own")), F.greatest(p, F.col("own")))))))
-    rows = rows.select("node", "route", F.explode(cells).alias("part"))
-    found = (rows.join(holders.select("node", "tokens"), "node").select("route", "part", "node", "tokens")
-             .repartition("route", "part").sortWithinPartitions("route", "part")
+    rows = rows.select("route", F.explode(cells).alias("part"), "node", "n", "sketch")
+    likely = (rows.repartition("route", "part").sortWithinPartitions("route", "part")
+              .mapInArrow(_choose(percent), "route long, part long, node long"))
+    likely = save(likely, "likely-sets").join(nodes.select("node", "id", "text_key"), "node")
+    found = (likely.join(sets.select("node", "id", "text_key", "tokens"), ["node", "id", "text_key"])
+             .select("route", "part", "node", "tokens").repartition("route", "part").sortWithinPartitions("route", "part")
              .mapInArrow(_search(percent), "a long, b long"))
     parts = connected_components(found)
-    named = nodes.select("k1", "k2", F.col("node").alias("least"), F.xxhash64("k1", "k2").alias("node")).join(parts, "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "component").select("k1", "k2", "component_id", F.col("component").alias("group_key"))
-    return (sets.join(named, ["k1", "k2"], "left")
+    named = nodes.select("node", "id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = named.join(least, "component").select("node", "component_id", F.col("component").alias("group_key"))
+    return (sets.join(named, "node", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
                     "text_key", F.when(F.col("id").isNotNull(), F.col("group_key")).alias("group_key")))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulpline.llm.components import connected_components
@@ -34,30 +34,32 @@ FANOUT = 16
 
 
 def run_sets(docs: DataFrame, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text_key, n, k1, k2, routes, tokens) per row of `docs`.
+    """(id, text_key, n, k1, k2, routes, sketch, tokens) per row of `docs`.
 
     n is the number of distinct runs of `size` words, (k1, k2) identify the
-    set, routes are its smallest hashes and tokens all of them, 32 bits each.
+    set, routes are its smallest hashes, sketch their upper halves, and tokens
+    the lower halves of all.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 runs, bounds = shingles(words(chunk), size)
-                rows = {"n": [], "k1": [], "k2": [], "routes": [], "tokens": []}
+                rows = {"n": [], "k1": [], "k2": [], "routes": [], "sketch": [], "tokens": []}
                 for i in range(len(chunk)):
                     own = np.unique(runs[bounds[i]:bounds[i + 1]])
                     rows["n"].append(len(own))
                     rows["k1"].append(int(own.sum(dtype=np.uint64).view(np.int64)))
                     rows["k2"].append(int(np.bitwise_xor.reduce(own * (own | np.uint64(1))).view(np.int64)) if len(own) else 0)
                     rows["routes"].append(own[:SKETCH].view(np.int64))
+                    rows["sketch"].append((own[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
                     rows["tokens"].append(np.sort(own.astype(np.uint32)).tobytes())
                 ids, keys = (batch.column(i).slice(chunk.first, len(chunk)) for i in (0, 2))
                 yield pa.RecordBatch.from_arrays(
                     [ids, keys, pa.array(rows["n"], pa.int64()), pa.array(rows["k1"], pa.int64()),
-                     pa.array(rows["k2"], pa.int64()), pa.array(rows["routes"], pa.list_(pa.int64())),
-                     pa.array(rows["tokens"], pa.binary())], ["id", "text_key", "n", "k1", "k2", "routes", "tokens"])
+                     pa.array(rows["k2"], pa.int64()), pa.array(rows["routes"], pa.list_(pa.int64())), pa.array(rows["sketch"], pa.binary()),
+                     pa.array(rows["tokens"], pa.binary())], ["id", "text_key", "n", "k1", "k2", "routes", "sketch", "tokens"])
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.xxhash64(text_col)).mapInArrow(
-        build, "id long, text_key long, n long, k1 long, k2 long, routes array<long>, tokens binary")
+        build, "id long, text_key long, n long, k1 long, k2 long, routes array<long>, sketch binary, tokens binary")
 
 
 class SignatureTree:
@@ -113,11 +115,13 @@ class SignatureTree:
 def promising(route: int, sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Which sets of a group have a likely partner whose smallest common hash is the group's `route`.
 
+    Sketches hold the upper halves of the hashes, as does `route`.
+
     Partners that share a smaller hash meet in that hash's group.
     """
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
-    tree = SignatureTree([(sketches[i] >> 32).astype(np.uint32) for i in order], sizes)
+    tree = SignatureTree([sketches[i] for i in order], sizes)
     a, b, _ = tree.pairs(lambda most, low, high, low2, high2: (
         (most >= np.minimum(SHARED, np.ceil(np.minimum(low, low2) * percent / 100)))
         & (100 * high >= percent * low2) & (100 * high2 >= percent * low)))
@@ -203,9 +207,8 @@ def _choose(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for route, _, rows in _groups(batches):
-            sketch = rows["sketch"].chunk(0)
-            ends = np.cumsum(sketch.value_lengths().to_numpy())
-            good = promising(route, np.split(sketch.flatten().to_numpy(), ends[:-1]), rows["n"].to_numpy(), percent)
+            sketches = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["sketch"]]
+            good = promising((route >> 32) % (1 << 32), sketches, rows["n"].to_numpy(), percent)
             if good.any():
                 kept.append(rows.select(["route", "part", "node"]).filter(pa.array(good)))
                 size += len(kept[-1])
@@ -248,19 +251,26 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     sets = save(sets, "run-sets")
     # Equal sets are one node; only its row with the smallest id carries the set on.
     nodes = sets.where("n > 0 AND id IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("id", "text_key", "n", "routes")).alias("row")).select("node", "row.*")
+        F.min(F.struct("id", "text_key", "n", "routes", "sketch")).alias("row")).select("node", "row.*")
     nodes = save(nodes, "run-nodes")
-    routes = nodes.select("node", "n", F.explode("routes").alias("route"), F.col("routes").alias("sketch"))
+    routes = nodes.select("node", "n", "sketch", F.explode("routes").alias("route"))
     shared = (nodes.select(F.explode("routes").alias("route")).groupBy("route").agg(F.count("*").alias("members"))
               .where("members > 1"))
     # Linked sets differ in size by the threshold's ratio at most: a large group is cut into size
-    # bands, and a band into parts; each set meets its own band and the next one.
+    # bands, where each set meets its own band and the next one, and only a large band into parts.
     band = F.floor(F.log(F.col("n").cast("double")) / F.lit(float(np.log(100 / percent)) + 1e-9))
-    rows = routes.join(shared, "route").withColumn("parts", F.ceil(F.col("members") / F.lit(PART_SETS)))
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("node", "route"), F.col("parts")))
-    cells = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.flatten(F.transform(
-        F.array(band, band + 1), lambda s: F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
-                                                       lambda p: F.xxhash64(s, F.least(p, F.col("own")), F.greatest(p, F.col("own")))))))
+    bands = (routes.join(shared.where(F.col("members") > PART_SETS), "route").groupBy("route", band.alias("band")).count()
+             .groupBy("route").agg(F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("bands")))
+    rows = routes.join(shared.join(bands, "route", "left"), "route").withColumn("band", band)
+    held = lambda s: F.coalesce(F.try_element_at("bands", s), F.lit(0))
+
+    def parts(s: Column) -> Column:
+        n = F.ceil((held(s) + held(s - 1)) / F.lit(PART_SETS))
+        own = F.pmod(F.xxhash64("node", "route"), n)
+        return F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda p: F.xxhash64(s, F.least(p, own), F.greatest(p, own)))
+
+    cells = F.when(F.col("bands").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
+        F.concat(parts(F.col("band")), parts(F.col("band") + 1)))
     rows = rows.select("route", F.explode(cells).alias("part"), "node", "n", "sketch")
     likely = (rows.repartition("route", "part").sortWithinPartitions("route", "part")
               .mapInArrow(_choose(percent), "route long, part long, node long"))

@@ -50,11 +50,12 @@ def to_second(col: Column) -> Column:
 def serial_to_time(serial: Column, date1904: bool = False) -> Column:
     """Spreadsheet serial day number to a timestamp in whole seconds.
 
-    Seconds are rounded half away from zero, as spreadsheet tools do.
+    Seconds are rounded half away from zero, as spreadsheet tools do.  A number
+    outside the years 1 to 9999 gives null.
     """
     base = F.lit(SERIAL_BASE_1904 if date1904 else SERIAL_BASE_1900).cast("timestamp")
-    seconds = F.round(serial * F.lit(SECONDS_PER_DAY), 0).cast("long")
-    return F.timestamp_seconds(F.unix_seconds(base) + seconds)
+    seconds = F.unix_seconds(base) + F.round(serial * F.lit(SECONDS_PER_DAY), 0)
+    return F.timestamp_seconds(F.when(seconds.between(-62135596800, 253402300799), seconds).try_cast("long"))
 
 
 def parse_time(text: Column, fmt: str, tz: str = "UTC") -> Column:

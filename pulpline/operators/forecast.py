@@ -30,7 +30,6 @@ from pulpline.operators.sequence import assign_positions
 
 TARGET_LAGS = 5
 RIDGE = 1e-6
-SCALED_RANGE = (-1.0, 2.0)
 FLAT_TOLERANCE = 1e-12
 
 
@@ -176,13 +175,11 @@ def models_frame(spark: SparkSession, models: dict, keys: list[str], key_types:
     return spark.createDataFrame([(*k, w) for k, w in models.items()], schema)
 
 
-def predict(windows: DataFrame, models: DataFrame, keys: list[str], summary: str, clip: bool = True) -> DataFrame:
-    """Add `prediction` = summary . weights (clipped to a sane scaled range)."""
+def predict(windows: DataFrame, models: DataFrame, keys: list[str], summary: str) -> DataFrame:
+    """Add `prediction` = summary . weights."""
     joined = windows.join(sized_broadcast(models), keys, "inner")
     dot = F.aggregate(F.zip_with(F.col(summary), F.col("weights"), lambda u, v: u * v),
                       F.lit(0.0), lambda acc, v: acc + v)
-    if clip:
-        dot = F.least(F.greatest(dot, F.lit(SCALED_RANGE[0])), F.lit(SCALED_RANGE[1]))
     return joined.withColumn("prediction", dot).drop("weights")
 
 

@@ -18,6 +18,7 @@ from pulpline.operators.series import neighbours_before
 from pulpline.session import run_folder
 from pulpline.sources.messages import (REPLY_FROM, REPLY_TO, REPLY_TOPIC, acknowledgements, accepted_readings,
                                        rejected_messages)
+from pulpline.sources.sinks import materialize
 from pulpline.sources.tables import read_table
 
 CYCLE_MARKER = "31HT-MAIN"
@@ -107,7 +108,10 @@ def meter_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def meter_acks(spark: SparkSession, folder: str, to: str = REPLY_TO, fr: str = REPLY_FROM,
                topic: str = REPLY_TOPIC) -> DataFrame:
-    return acknowledgements(accepted_readings(read_table(spark, folder, "meter_messages")), to, fr, topic)
+    """Store the accepted readings, then write one acknowledgement for each to an outbox."""
+    out = run_folder(spark, "meter_acks")
+    stored = materialize(accepted_readings(read_table(spark, folder, "meter_messages")), os.path.join(out, "points"))
+    return materialize(acknowledgements(stored, to, fr, topic), os.path.join(out, "outbox"))
 
 
 def poll_cycles(readings: DataFrame, marker: str = CYCLE_MARKER,

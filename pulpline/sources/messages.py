@@ -55,12 +55,16 @@ def parse_notifications(messages: DataFrame) -> DataFrame:
     device, load, time, current, power.
     """
     msg = F.from_json(F.col("payload"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
+    # As the only element of an array, the text must parse to its end.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    is_object = F.json_object_keys(F.col("payload")).isNotNull() & F.coalesce(whole, F.lit(False)) & F.col("payload").rlike(r"\}\s*$")
     parsed = messages.select("topic", "payload", "received_at", msg.alias("m"), is_object.alias("is_object"))
     sgn = F.col("m.pc")["m2m:sgn"]
     cin = sgn["nev"]["rep"]["m2m:cin"]
     sur, rn = sgn["sur"], cin["rn"]
     cur, pwr = cin["con"]["C_I_3PM_AVG"], cin["con"]["C_KW_TOT_AVG"]
+    millis = F.trim(rn).try_cast("long")
+    millis = F.when(millis.between(-62135596800000, 253402300799999), millis)
     request = F.col("topic").startswith(REQUEST_PREFIX)
     data_op = F.col("is_object") & F.coalesce(F.col("m.op") == DATA_OP, F.lit(False))
     reason = (F.when(~F.col("is_object"), "payload is not a JSON object")
@@ -69,6 +73,7 @@ def parse_notifications(messages: DataFrame) -> DataFrame:
               .when(cur.isNull(), "missing C_I_3PM_AVG")
               .when(pwr.isNull(), "missing C_KW_TOT_AVG")
               .when(~F.trim(rn).rlike(WHOLE_NUMBER), "rn is not a whole number")
+              .when(millis.isNull(), "rn is out of range")
               .when(~_finite_decimal(cur), "C_I_3PM_AVG is not a finite number")
               .when(~_finite_decimal(pwr), "C_KW_TOT_AVG is not a finite number"))
     candidate = request & (~F.col("is_object") | data_op)
@@ -82,7 +87,7 @@ def parse_notifications(messages: DataFrame) -> DataFrame:
         F.when(candidate, reason).alias("reason"),
         F.col("m.rqi").alias("rqi"),
         F.get(pieces, 2).alias("site"), F.get(pieces, 3).alias("device"), F.get(pieces, 4).alias("load"),
-        F.timestamp_millis(F.trim(rn).try_cast("long")).alias("time"),
+        F.timestamp_millis(millis).alias("time"),
         F.trim(cur).try_cast("double").alias("current"),
         F.trim(pwr).try_cast("double").alias("power"))
 

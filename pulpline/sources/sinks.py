@@ -23,6 +23,15 @@ def measurement_path(store: str, name: str) -> str:
     return os.path.join(store, name)
 
 
+def gathered(df: DataFrame, partition_cols: list[str] | None) -> DataFrame:
+    """Bring the rows of one partition folder together before a write.
+
+    Otherwise every task would add a small file to every folder.  A value with
+    very many rows is still spread over several tasks.
+    """
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in partition_cols]) if partition_cols else df
+
+
 def write_measurement(df: DataFrame, store: str, name: str,
                       time_col: str | None = "time", mode: str = "append",
                       partition_cols: list[str] | None = None) -> str:
@@ -33,6 +42,7 @@ def write_measurement(df: DataFrame, store: str, name: str,
     if time_col is not None:
         out = out.withColumn("date", F.to_date(F.col(time_col)))
         parts.append("date")
+    out = gathered(out, parts)
     writer = out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -80,12 +90,12 @@ def materialize(df: DataFrame, folder: str, partition_cols: list[str] | None = N
     Used for job results: the written table is the job's output, and the
     read-back cuts the lineage so later actions do not recompute the plan.
     """
-    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    writer = gathered(df, partition_cols).write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(folder)
     spark = df.sparkSession
-    back = spark.read.parquet(folder)
+    back = spark.read.schema(df.schema).parquet(folder)  # a text partition value like 007 stays text
     return back.select(*df.columns)
 
 

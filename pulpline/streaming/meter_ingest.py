@@ -53,10 +53,8 @@ def _write_batch(batch: DataFrame, batch_id: int, out: str) -> None:
          .select("topic", "payload", "received_at", "reason").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(os.path.join(out, REJECTS)))
-        # Acknowledge only what is stored: read back this batch's points.
-        stored = (batch.sparkSession.read.parquet(os.path.join(out, POINTS))
-                  .where(F.col("batch_id") == batch_id))
-        (acknowledgements(stored).withColumn("batch_id", F.lit(batch_id))
+        # Reached only once the points are stored.
+        (acknowledgements(points).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(os.path.join(out, OUTBOX)))
     finally:

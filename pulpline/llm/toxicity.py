@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pulpline.llm.pieces import HashIndex
 from pulpline.llm.textarrays import Chunk, Words, lower, text_chunks, words
@@ -305,17 +306,16 @@ def fit_toxicity(docs: DataFrame, label_col: str = "toxic", id_col: str = "doc_i
 def score_toxicity(docs: DataFrame, net: Network, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """`docs` with a score from 0 to 1, higher where toxic is likelier; null and empty texts get one too."""
     shared = docs.sparkSession.sparkContext.broadcast(net)
-    place = docs.columns.index(text_col)
-    kept = [i for i, c in enumerate(docs.columns) if c != score_col]
+    names = [c for c in docs.columns if c != score_col]
+    place = names.index(text_col)
+    # Plain names inside, as dots or clashes in the caller's names must not matter.
+    plain = docs.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for batch in batches:
             scores = [scorer.score(chunk) for chunk in text_chunks(batch.column(place))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array(np.concatenate([np.zeros(0), *scores]))],
-                                             names=[*(batch.schema.names[i] for i in kept), score_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))],
+                                             names=[*batch.schema.names, "score"])
 
-    from pyspark.sql.types import DoubleType, StructType
-
-    schema = StructType([docs.schema[i] for i in kept]).add(score_col, DoubleType())
-    return docs.mapInArrow(run, schema)
+    return plain.mapInArrow(run, StructType([*plain.schema.fields, StructField("score", DoubleType())])).toDF(*names, score_col)

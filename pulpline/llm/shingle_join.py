@@ -86,30 +86,40 @@ class SignatureTree:
             self.levels.append((packed, np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
                                 np.maximum.reduceat(spare, at)))
 
-    def pairs(self, fits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pairs i < j with their largest possible overlap, as far as `fits` accepts the nodes above them.
+    def _below(self, depth: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of nodes of level `depth` under pairs of nodes of the level above."""
+        step = np.arange(FANOUT)
+        left = (left[:, None] * FANOUT + np.repeat(step, FANOUT)).ravel()
+        right = (right[:, None] * FANOUT + np.tile(step, FANOUT)).ravel()
+        keep = (left <= right) & (right < len(self.levels[depth][0]))
+        return left[keep], right[keep]
+
+    def _fitting(self, depth: int, left: np.ndarray, right: np.ndarray, fits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bits, low, high, spare = self.levels[depth]
+        kept, rows = [(left[:0], right[:0], left[:0])], min(1 << 15, (1 << 21) // bits.shape[1])
+        for at in range(0, len(left), rows):  # bounded working memory
+            a, b = left[at:at + rows], right[at:at + rows]
+            most = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(spare[a], spare[b])
+            ok = fits(most, low[a], high[a], low[b], high[b])
+            kept.append((a[ok], b[ok], most[ok]))
+        return tuple(np.concatenate(x) for x in zip(*kept))
+
+    def pairs(self, fits, wanted) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of pairs i < j with their largest possible overlap, as far as `fits` accepts the nodes above them.
 
         fits(most, low, high, other low, other high) tells whether sets of such
-        sizes that share at most so many tokens may link.
+        sizes that share at most so many tokens may link.  wanted(i, j) tells
+        which pairs still matter after the blocks before.
         """
         left = right = np.zeros(1, np.int64)
-        for depth in range(len(self.levels) - 1, -1, -1):
-            bits, low, high, spare = self.levels[depth]
+        for depth in range(len(self.levels) - 1, 0, -1):
             if depth < len(self.levels) - 1:
-                step = np.arange(FANOUT)
-                left, right = ((x[:, None] * FANOUT + y[None]).ravel() for x, y in (
-                    (left, np.repeat(step, FANOUT)), (right, np.tile(step, FANOUT))))
-                keep = (left <= right) & (right < len(low))
-                left, right = left[keep], right[keep]
-            kept = [(left[:0], right[:0], left[:0])]
-            for at in range(0, len(left), 1 << 15):  # bounded working memory
-                a, b = left[at:at + (1 << 15)], right[at:at + (1 << 15)]
-                most = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(spare[a], spare[b])
-                ok = fits(most, low[a], high[a], low[b], high[b])
-                kept.append((a[ok], b[ok], most[ok]))
-            left, right, room = (np.concatenate(x) for x in zip(*kept))
-        apart = left < right
-        return left[apart], right[apart], room[apart]
+                left, right = self._below(depth, left, right)
+            left, right, _ = self._fitting(depth, left, right, fits)
+        for at in range(0, len(left), 128):
+            a, b = self._below(0, left[at:at + 128], right[at:at + 128])
+            open_pairs = (a < b) & wanted(a, b)
+            yield self._fitting(0, a[open_pairs], b[open_pairs], fits)
 
 
 def promising(route: int, sketches: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -121,14 +131,11 @@ def promising(route: int, sketches: list[np.ndarray], sizes: np.ndarray, percent
     """
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
-    tree = SignatureTree([sketches[i] for i in order], sizes)
-    a, b, _ = tree.pairs(lambda most, low, high, low2, high2: (
-        (most >= np.minimum(SHARED, np.ceil(np.minimum(low, low2) * percent / 100)))
-        & (100 * high >= percent * low2) & (100 * high2 >= percent * low)))
     smaller = np.concatenate([sketches[i][sketches[i] < route] for i in order])
     owner = np.repeat(np.arange(len(order)), [np.count_nonzero(sketches[i] < route) for i in order])
     values, place, count = np.unique(smaller, return_inverse=True, return_counts=True)
     often = np.flatnonzero(count > 1)
+    bits = np.zeros((len(order), 1), np.uint64)
     if 0 < len(often) <= 4096:  # one bit for each smaller hash that several sets hold
         number = np.full(len(values), -1)
         number[often] = np.arange(len(often))
@@ -136,11 +143,16 @@ def promising(route: int, sketches: list[np.ndarray], sizes: np.ndarray, percent
         bits = np.zeros((len(order), -(-len(often) // 64) * 64), bool)
         bits[owner[held], number[place[held]]] = True
         bits = np.packbits(bits, axis=1).view(np.uint64)
-        first = np.concatenate([np.zeros(0, bool), *(~(bits[a[k:k + 8192]] & bits[b[k:k + 8192]]).any(axis=1)
-                                                     for k in range(0, len(a), 8192))])
-        a, b = a[first], b[first]
+    good = np.zeros(len(order), bool)
+    for a, b, _ in SignatureTree([sketches[i] for i in order], sizes).pairs(
+            lambda most, low, high, low2, high2: (
+                (most >= np.minimum(SHARED, np.ceil(np.minimum(low, low2) * percent / 100)))
+                & (100 * high >= percent * low2) & (100 * high2 >= percent * low)),
+            lambda a, b: ~(good[a] & good[b])):
+        first = ~(bits[a] & bits[b]).any(axis=1)
+        good[a[first]] = good[b[first]] = True
     out = np.zeros(len(order), bool)
-    out[order[a]] = out[order[b]] = True
+    out[order] = good
     return out
 
 
@@ -156,33 +168,34 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first position of its component among sets whose similarity reaches `percent`."""
     sizes = np.array([len(s) for s in sets], np.int64)
     order = np.argsort(sizes, kind="stable")
+    parent = np.arange(len(sets))
+    blocks = [(np.array([0]), np.array([1]), np.array([0]))]
     if len(sets) > 2:
         # An overlap o of sets of sizes x and y links them if 100 o >= percent (x + y - o).
-        a, b, most = SignatureTree([sets[i] for i in order], sizes[order]).pairs(
-            lambda most, low, high, low2, high2: (100 + percent) * np.minimum(most, np.minimum(high, high2)) >= percent * (low + low2))
+        blocks = SignatureTree([sets[i] for i in order], sizes[order]).pairs(
+            lambda most, low, high, low2, high2: (100 + percent) * np.minimum(most, np.minimum(high, high2)) >= percent * (low + low2),
+            lambda a, b: parent[order[a]] != parent[order[b]])  # sets already joined need no further count
+    for a, b, most in blocks:
         a, b = order[a], order[b]
         likely = np.argsort(-most / (sizes[a] + sizes[b]), kind="stable")
         a, b = a[likely], b[likely]
-    else:
-        a, b = order[:1], order[1:2]
-    parent = np.arange(len(sets))
-    batch = 32
-    while len(a):
-        for i, j in zip(a[:batch].tolist(), b[:batch].tolist()):
-            x, y = (sets[i], sets[j]) if len(sets[i]) <= len(sets[j]) else (sets[j], sets[i])
-            at = np.searchsorted(y, x)
-            same = int(np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x))
-            if 100 * same >= percent * (len(x) + len(y) - same):
-                while parent[i] != i:
-                    i = parent[i]
-                while parent[j] != j:
-                    j = parent[j]
-                parent[max(i, j)] = min(i, j)
-        parent = _root(parent)
-        a, b = a[batch:], b[batch:]
-        apart = parent[a] != parent[b]  # sets already joined need no further count
-        a, b = a[apart], b[apart]
-        batch = min(4 * batch, 2048)
+        batch = 32
+        while len(a):
+            for i, j in zip(a[:batch].tolist(), b[:batch].tolist()):
+                x, y = (sets[i], sets[j]) if len(sets[i]) <= len(sets[j]) else (sets[j], sets[i])
+                at = np.searchsorted(y, x)
+                same = int(np.count_nonzero(y[np.minimum(at, len(y) - 1)] == x))
+                if 100 * same >= percent * (len(x) + len(y) - same):
+                    while parent[i] != i:
+                        i = parent[i]
+                    while parent[j] != j:
+                        j = parent[j]
+                    parent[max(i, j)] = min(i, j)
+            parent = _root(parent)
+            a, b = a[batch:], b[batch:]
+            apart = parent[a] != parent[b]
+            a, b = a[apart], b[apart]
+            batch = min(4 * batch, 2048)
     return parent
 
 

@@ -22,8 +22,7 @@ from pulpline.llm.toxicity import fit_toxicity, score_toxicity
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(learnable())
-    net = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return score_toxicity(docs, net, score_col="_score").where(F.col("_score") < 0.5).drop("_score")
+    return score_toxicity(docs, fit_toxicity(docs, labels), score_col="_score").where(F.col("_score") < 0.5).drop("_score")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

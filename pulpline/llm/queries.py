@@ -96,7 +96,7 @@ def learnable() -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> Network:
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(learnable())
-    return fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pulpline.llm.pieces import HashIndex
+from pulpline.llm.storage import save
 from pulpline.llm.textarrays import Chunk, Words, lower, text_chunks, words
 
 WINDOW = 24
@@ -286,21 +287,29 @@ class Scorer:
         return _sigmoid(self.net.scale * best + self.net.shift)
 
 
-def fit_toxicity(docs: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> Network:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
+                 text_col: str = "text", seed: int = 0) -> Network:
     """Train on a bounded sample of labelled rows: `SAMPLE_TEXTS` of each label, none above `SAMPLE_BYTES`.
 
-    Rows without a label or text are left out.  Without rows of both labels
-    there is nothing to learn, and the network scores every text 0.5 or less.
+    Ids are drawn from `labels` first, twice as many as needed, so that only
+    their texts are gathered from `docs`.  Rows without an id, a label or a text
+    are left out.  Without rows of both labels there is nothing to learn, and
+    the network scores every text 0.5 or less.
     """
-    docs = docs.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("string").alias("text"),
-                       F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("dice")).where("label IN (0, 1) AND text IS NOT NULL")
-    rate = docs.agg(F.avg("label")).first()[0]
-    fits = docs.where(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = [r for label, n in SAMPLE_TEXTS.items() for r in fits.where(F.col("label") == label).orderBy("dice").limit(n).collect()]
-    labels = np.array([r["label"] for r in rows], np.float64)
-    if len(np.unique(labels)) < 2:
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1) AND id IS NOT NULL")
+    counts = dict(labels.groupBy("label").count().collect())
+    if len(counts) < 2:
+        return Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    share = F.when(F.col("label") == 1, min(1.0, 2 * SAMPLE_TEXTS[1] / counts[1])).otherwise(min(1.0, 2 * SAMPLE_TEXTS[0] / counts[0]))
+    drawn = labels.where(draw < share).distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
+    texts = save(texts.join(F.broadcast(drawn), "id").withColumn("dice", F.xxhash64(F.lit(seed), "id", "text")), "labelled-texts")
+    rows = [r for label, n in SAMPLE_TEXTS.items() for r in texts.where(F.col("label") == label).orderBy("dice").limit(n).collect()]
+    held = np.array([r["label"] for r in rows], np.float64)
+    if len(np.unique(held)) < 2:
         return Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
-    return train([r["text"] for r in rows], labels, float(rate), seed)
+    return train([r["text"] for r in rows], held, counts[1] / (counts[0] + counts[1]), seed)
 
 
 def score_toxicity(docs: DataFrame, net: Network, text_col: str = "text", score_col: str = "score") -> DataFrame:

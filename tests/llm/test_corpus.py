@@ -284,10 +284,10 @@ def test_toxicity_on_held_out_texts(spark, docs, none):
             words[rng.randrange(len(words))] = rng.choice(["zorgish", "plunkhead", "snarfle"])
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     table = spark.createDataFrame([*rows, (None, None, None), (900, "", 0)], "doc_id long, text string, toxic int")
-    net = fit_toxicity(table.where("doc_id < 500"))
+    net = fit_toxicity(table, table.where("doc_id < 500"))
     scored = score_toxicity(table.where("doc_id >= 500 AND doc_id < 700"), net).toPandas()
     assert ((scored.score >= 0.3) == (scored.toxic == 1)).mean() > 0.95
     everything = score_toxicity(docs, net)
     assert everything.columns == [*docs.columns, "score"]
     assert everything.where("score BETWEEN 0 AND 1").count() == len(ROWS)
-    assert score_toxicity(none, fit_toxicity(table.limit(0))).count() == 0
+    assert score_toxicity(none, fit_toxicity(table, table.limit(0))).count() == 0

@@ -117,9 +117,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
 
     passages = save(docs.join(places, ["id", "key"]).select("id", "key", "text", "words")
                     .mapInArrow(extend, "passage long, id long, key long, word int"), "long-passages")
-    twice = passages.groupBy("passage").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("passage")
+    groups = (passages.groupBy("passage").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
+              .where("a <> b"))
+    # A passage that makes up over a thousandth of all rows would fill one task of the join.  Fewer than
+    # a thousand can, so they are broadcast and their rows stay where they are.
+    hot = F.col("n") > F.lit(passages.count() / 1000)
+    common = F.broadcast(groups.where(hot).select("passage"))
+    rare = passages.join(common, "passage", "left_anti").join(groups.where(~hot).select("passage"), "passage")
     along = Window.partitionBy("id", "key").orderBy("word")
-    marked = (passages.join(twice, "passage").select("id", "key", "word").distinct()
+    marked = (passages.join(common, "passage").unionByName(rare).select("id", "key", "word").distinct()
               .withColumn("opens", F.coalesce(F.col("word") - F.lag("word").over(along) > min_words, F.lit(True)))
               .withColumn("span", F.sum(F.col("opens").cast("int")).over(along)))
     return (marked.groupBy("id", "key", "span")

@@ -1,21 +1,20 @@
 """Continuous long-to-wide merge of arriving historian readings.
 
 Per (site, line) the readings are taken in rid order with a cursor c (the
-last written second) and the newest second m.  A reading at or before c is
-late and dropped; after each reading every pending second strictly before
-m - delay is written with its final cells, and never changes again.
-
-The rule runs in `applyInPandasWithState`, keyed by (site, line).  The
-state keeps m, c and the cells of seconds still pending (those within the
-delay of m), so it stays small.  Inside a micro-batch the rule is
-vectorized with NumPy: m after every reading is a running maximum; the
-reading at which a second x is written is the first one whose m exceeds
-x + delay (a binary search on the running maximum); the cursor is the
-running maximum of written seconds.  Output rows are either a written
-second (`kind` = 'row', cells as a map) or a dropped reading ('late').
-
-A copy of a point stored again inside one micro-batch counts once (the
-largest rid wins); the stream cannot know copies that arrive later.
+last written second) and the newest second m of a valid reading.  A reading
+at or before c is late and dropped.  A point stored again while its second is
+pending replaces the earlier copy.  After each reading every pending second
+strictly before m - delay that has a valid value is written with its cells,
+and never changes again.
+
+The rule runs in `applyInPandasWithState`, keyed by (site, line).  The state
+keeps m, c and the valid points of seconds still pending, so it stays small,
+and the result does not depend on how readings are split into batches.
+Inside a micro-batch the rule is vectorized: m after every reading is a
+running maximum, a binary search in it gives the reading at which a second
+falls due, and the cursor is the running maximum of written seconds.  Output
+rows are either a written second (`kind` = 'row', cells as a map) or a
+dropped reading ('late').
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulpline.functions.timefn import from_epoch
 from pulpline.functions.values import OK, value_number, value_status
+from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.points import mapped_readings
 
 OUTPUT_SCHEMA = T.StructType([
@@ -54,54 +54,59 @@ def _seconds_to_time(sec: np.ndarray) -> pd.Series:
     return pd.to_datetime(sec, unit="s")
 
 
+def _latest_valid(points: pd.DataFrame) -> pd.DataFrame:
+    """The last stored copy of every point, where that copy is valid."""
+    last = points.drop_duplicates(subset=["tag_id", "ts_ns"], keep="last")
+    return last[last["ok"]]
+
+
 def advance(rows: pd.DataFrame, m0: int, c0: int, pending: list, delay: int):
     """Apply the cursor rule to one batch of a key's readings.
 
     `rows` has rid, tag_id, name, ts_ns, num, status_code, sec.  `m0`, `c0` are the
-    state (NONE when unset) and `pending` the cells of unwritten seconds as
-    [sec, name, ts_ns, value] lists.  Returns (written, late, m, c, pending)
+    state (NONE when unset) and `pending` the valid points of unwritten seconds as
+    [sec, tag_id, name, ts_ns, value] lists.  Returns (written, late, m, c, pending)
     where written maps a second to {name: value} and late is a frame of
     dropped readings with their cursor.
     """
-    rows = rows.sort_values("rid", kind="mergesort")
-    # A point stored twice in this batch counts once: the largest rid, and
-    # only if that last write is a valid value.
-    rows = rows.drop_duplicates(subset=["tag_id", "ts_ns"], keep="last")
-    rows = rows[rows["status_code"] == OK]
-    s = rows["sec"].to_numpy(dtype=np.int64)
-    n = len(s)
-    m_after = np.maximum.accumulate(np.maximum(s, m0)) if n else np.array([], dtype=np.int64)
-    # Reading index after which a second x is written: first m_after > x + delay.
-    tau = np.searchsorted(m_after, s + delay, side="right")
-    tau = np.maximum(tau, np.arange(n))
-    p_sec = np.array([p[0] for p in pending], dtype=np.int64)
-    p_tau = np.searchsorted(m_after, p_sec + delay, side="right") if n else np.full(len(p_sec), 0)
-    written_at = np.full(n + 1, NONE, dtype=np.int64)
-    ok = tau < n
-    np.maximum.at(written_at, tau[ok], s[ok])
-    pok = p_tau < n
-    np.maximum.at(written_at, p_tau[pok], p_sec[pok])
-    c_after = np.maximum.accumulate(np.maximum(written_at[:n], c0)) if n else np.array([], dtype=np.int64)
-    c_before = np.concatenate([[c0], c_after[:-1]]) if n else np.array([], dtype=np.int64)
-    late_mask = (c_before != NONE) & (s <= c_before)
-    late = rows[late_mask].assign(cursor=c_before[late_mask])
-    kept = rows[~late_mask]
-    cells: dict[int, dict[str, tuple]] = {}
-    for sec, name, ts, value in pending:
-        cells.setdefault(int(sec), {})[name] = (ts, value)
-    for sec, name, ts, value in zip(kept["sec"], kept["name"], kept["ts_ns"], kept["num"]):
-        cur = cells.setdefault(int(sec), {}).get(name)
-        if cur is None or (ts, value) > cur:
-            cells[int(sec)][name] = (int(ts), float(value))
-    m = int(m_after[-1]) if n else m0
-    c = int(c_after[-1]) if n else c0
-    written = {sec: {k: v[1] for k, v in cell.items()} for sec, cell in cells.items()
-               if m != NONE and sec < m - delay}
-    still = [[sec, name, ts, value] for sec, cell in cells.items() if sec not in written
-             for name, (ts, value) in cell.items()]
-    if written:
-        c = max(c, max(written))
-    return written, late, m, c, still
+    rows = rows.sort_values("rid", kind="mergesort").reset_index(drop=True)
+    n = len(rows)
+    if not n:
+        return {}, rows.assign(cursor=[]), m0, c0, pending
+    rows["ok"] = rows["status_code"] == OK
+    rows["at"] = np.arange(n)
+    sec = rows["sec"].to_numpy(dtype=np.int64)
+    newest = np.maximum.accumulate(np.maximum(np.where(rows["ok"], sec, NONE), m0))
+    columns = ["sec", "tag_id", "name", "ts_ns", "num", "ok", "at"]
+    points = rows[columns]
+    if pending:
+        points = pd.concat([pd.DataFrame([[*p, True, -1] for p in pending], columns=columns), points],
+                           ignore_index=True)
+    # The reading after which a second falls due: the first whose m exceeds second + delay.
+    points = points.assign(due=np.searchsorted(newest, points["sec"].to_numpy(dtype=np.int64) + delay, side="right"))
+    ready = _latest_valid(points[points["at"] <= points["due"]])
+    write_at = ready.groupby("sec")["due"].first()
+    # A second without a valid value when it falls due waits for its first one.
+    waiting = points[(points["at"] > points["due"]) & points["ok"] & ~points["sec"].isin(write_at.index)]
+    write_at = pd.concat([write_at, waiting.groupby("sec")["at"].min()])
+    closing = write_at[write_at < n]
+    written_at = np.full(n, NONE, dtype=np.int64)
+    np.maximum.at(written_at, closing.to_numpy(dtype=np.int64), closing.index.to_numpy(dtype=np.int64))
+    after = np.maximum.accumulate(np.maximum(written_at, c0))
+    before = np.concatenate([[c0], after[:-1]])
+    is_late = sec <= before
+    late = rows[is_late].assign(cursor=before[is_late])
+    # A second at or before the cursor when it would close holds late readings only.
+    closing = closing[closing.index.to_numpy(dtype=np.int64) > before[closing.to_numpy(dtype=np.int64)]]
+    limit = points["sec"].map(closing)
+    cells = _latest_valid(points[points["at"] <= limit]).sort_values(["ts_ns", "num"])
+    written: dict[int, dict[str, float]] = {}
+    for second, name, value in zip(cells["sec"], cells["name"], cells["num"]):
+        written.setdefault(int(second), {})[name] = float(value)
+    still = ready[ready["due"] == n]
+    pending = [[int(s), tag, name, int(ts), float(v)] for s, tag, name, ts, v
+               in zip(still["sec"], still["tag_id"], still["name"], still["ts_ns"], still["num"])]
+    return written, late, int(newest[-1]), int(after[-1]), pending
 
 
 def _merge_key(delay: int):
@@ -133,11 +138,21 @@ def _merge_key(delay: int):
     return step
 
 
-def merge_stream(readings: DataFrame, tag_map: DataFrame, line: str = "onp", delay_seconds: int = 0) -> DataFrame:
-    """Streaming rows of written seconds and dropped late readings."""
-    mapped = mapped_readings(readings.where(F.col("line") == line)
-                             .select("rid", "site", "line", "ts_ns", "tag_id", "value"), tag_map, lines=[line],
-                             scan_filter=False)
+def merge_stream(readings: DataFrame, tag_map: DataFrame, line: str | None = "onp", delay_seconds: int = 0,
+                 keep_unmapped: bool = False) -> DataFrame:
+    """Streaming rows of written seconds and dropped late readings.
+
+    Without a `line`, every line is merged.  With `keep_unmapped`, a tag that the
+    tag map lacks keeps its own name instead of being left out.
+    """
+    wanted = readings.select("rid", "site", "line", "ts_ns", "tag_id", "value")
+    if line is not None:
+        wanted = wanted.where(F.col("line") == line)
+    if keep_unmapped:
+        names = sized_broadcast(tag_map.select("line", F.col("raw_tag").alias("tag_id"), "name"))
+        mapped = wanted.join(names, ["line", "tag_id"], "left").withColumn("name", F.coalesce("name", "tag_id"))
+    else:
+        mapped = mapped_readings(wanted, tag_map, lines=None if line is None else [line], scan_filter=False)
     valid = (mapped
              .select("site", "line", "rid", "tag_id", "name", "ts_ns",
                      value_number(F.col("value")).alias("num"),

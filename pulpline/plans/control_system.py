@@ -4,6 +4,7 @@
   training file, one CSV per site.
 * `dcs_range_summary` — means of selected fields over a time range.
 * `dcs_running_share` — daily share of seconds in which the line ran.
+* `line_stop_events` — every stop of the line with its start, end and power.
 * `dcs_table_load` — complete running rows as long points.
 * `dcs_table_split` — the table cut into numbered files of fixed size.
 * `dcs_csv_read` — the table read back from headed CSV exports.
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulpline.functions.timefn import from_epoch
+from pulpline.functions.timefn import from_epoch, int_div
 from pulpline.functions.values import finite_or_null
 from pulpline.operators.correlate import correlations, rank_drivers, significant, with_all_drivers
+from pulpline.operators.merge import block_prefix_max
 from pulpline.plans.signal_stats import correlation_sql
 from pulpline.operators.sequence import assign_positions, series_sizes, split_parts, time_block
 from pulpline.session import reuse, run_folder
@@ -73,6 +75,25 @@ SELECT site, CAST(time AS DATE) AS day, count(*) AS seconds,
 FROM seconds GROUP BY site, CAST(time AS DATE)
 """
 
+LINE_STOP_EVENTS_SQL = "WITH " + DCS_SECONDS_SQL + """,
+states AS (
+  SELECT site, ts_ns, time, disp_pwr_m AS power, wp_in_m < 100 OR disp_pwr_m < 100 AS stopped
+  FROM seconds WHERE wp_in_m IS NOT NULL AND disp_pwr_m IS NOT NULL
+),
+steps AS (
+  SELECT *, coalesce(lag(stopped) OVER w AND ts_ns - lag(ts_ns) OVER w <= 60000000000, false) AS after_stop,
+         coalesce(NOT lead(stopped) OVER w AND lead(ts_ns) OVER w - ts_ns <= 60000000000, false) AS restarts
+  FROM states WINDOW w AS (PARTITION BY site ORDER BY ts_ns)
+),
+runs AS (
+  SELECT *, sum(CASE WHEN after_stop THEN 0 ELSE 1 END) OVER (PARTITION BY site ORDER BY ts_ns) AS run
+  FROM steps WHERE stopped
+)
+SELECT site, min(time) AS start_time, max(time) AS end_time, count(*) AS samples, avg(power) AS mean_power,
+       bool_or(restarts) AS restarted
+FROM runs GROUP BY site, run
+"""
+
 DCS_TABLE_LOAD_SQL = f"""
 WITH kept AS (
   SELECT site, ts_ns, arrival_ns, make_timestamp(ts_ns // 1000) AS time, {_FINITE}
@@ -192,6 +213,38 @@ def dcs_running_share(spark: SparkSession, folder: str) -> DataFrame:
     return running_share(read_table(spark, folder, "dcs_wide"))
 
 
+def stop_events(dcs: DataFrame, max_gap: int = 60, block_seconds: int = 3600) -> DataFrame:
+    """One row per stop: unbroken stopped rows at most `max_gap` seconds apart.
+
+    Rows without inflow or power are left out.  Each row takes the row before it
+    and the latest row that opened a stop, found in blocks of time with a carry
+    from earlier blocks, so no task orders a whole site.
+    """
+    seconds = latest_seconds(finite_signals(dcs)).where(F.col(INFLOW).isNotNull() & F.col(POWER).isNotNull())
+    rows = seconds.select("site", "ts_ns", F.col(POWER).alias("power"),
+                          (~running(F.col(INFLOW), F.col(POWER))).alias("stopped"),
+                          F.struct("ts_ns", (~running(F.col(INFLOW), F.col(POWER))).alias("stopped")).alias("state"),
+                          int_div(F.col("ts_ns"), block_seconds * 10**9).alias("block"))
+    rows = block_prefix_max(rows, ["site"], "block", "state", "before", "ts_ns")
+    near = F.col("ts_ns") - F.col("before.ts_ns") <= F.lit(max_gap * 10**9)
+    rows = rows.withColumn("follows", F.coalesce(F.col("before.stopped") & near, F.lit(False)))
+    rows = rows.withColumn("opens", F.when(F.col("stopped") & ~F.col("follows"), F.col("ts_ns")))
+    rows = block_prefix_max(rows, ["site"], "block", "opens", "opened", "ts_ns")
+    # The running row right after a stop belongs to it as the sign of a restart.
+    stops = rows.where(F.col("stopped") | F.col("follows")).withColumn("start", F.coalesce("opens", "opened"))
+    time = F.when(F.col("stopped"), F.col("ts_ns"))
+    return (stops.groupBy("site", "start")
+            .agg(F.max(time).alias("end"), F.count(time).alias("samples"),
+                 F.avg(F.when(F.col("stopped"), F.col("power"))).alias("mean_power"),
+                 F.max(~F.col("stopped")).alias("restarted"))
+            .select("site", from_epoch(F.col("start"), "ns").alias("start_time"), from_epoch(F.col("end"), "ns").alias("end_time"),
+                    "samples", "mean_power", "restarted"))
+
+
+def line_stop_events(spark: SparkSession, folder: str, max_gap: int = 60) -> DataFrame:
+    return stop_events(read_table(spark, folder, "dcs_wide"), max_gap)
+
+
 def complete_running_points(dcs: DataFrame) -> DataFrame:
     """Rows with every signal present and the line running, as long points."""
     rows = finite_signals(dcs)

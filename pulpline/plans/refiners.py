@@ -19,7 +19,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulpline.functions.kpi import production_rate, unit_power
+from pulpline.functions.kpi import UNIT_POWER_LIMIT, production_rate, to_tons_per_hour, unit_power
+from pulpline.functions.values import finite_or_null
 from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.series import (filled_value, grid_blocks, neighbours, regular_grid,
                                        truncate_toward_zero)
@@ -131,6 +132,21 @@ FROM unit GROUP BY ALL
 """
 
 
+def _energy_sql(i: int) -> str:
+    counts = f"isfinite(kw{i}) AND isfinite(prod) AND prod > 0 AND kw{i} / (prod * 60 * 0.001) <= 200"
+    return (f"coalesce(sum(kw{i}) FILTER (WHERE {counts}) / sum(prod * 60 * 0.001) FILTER (WHERE {counts}), 0.0)")
+
+
+REFINER_ENERGY_DAILY_SQL = f"""
+WITH samples AS (SELECT DISTINCT site, asset, time, kw1, kw2, {_PROD_SQL} AS prod FROM refiner_samples)
+SELECT site, asset, CAST(time AS DATE) AS day, avg(prod) FILTER (WHERE isfinite(prod)) AS production,
+       {_energy_sql(1)} AS kwh_per_ton_1, {_energy_sql(2)} AS kwh_per_ton_2,
+       {_energy_sql(1)} + {_energy_sql(2)} AS kwh_per_ton
+FROM samples GROUP BY site, asset, CAST(time AS DATE)
+HAVING count(*) FILTER (WHERE isfinite(kw1) OR isfinite(kw2)) > 0
+"""
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """One row per (site, asset, time); stored copies are equal rows."""
     return samples.dropDuplicates(KEY)
@@ -259,6 +275,35 @@ def refiner_unit_power_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return unit_power_hourly(read_table(spark, folder, "refiner_samples"))
 
 
+def energy_daily(samples: DataFrame) -> DataFrame:
+    """Per refiner and day: mean production and kWh per ton of each motor and of both.
+
+    A sample counts for a motor when power and production are present, the
+    refiner produces and the ratio is plausible.
+    """
+    rows = distinct_samples(samples).select(
+        *KEY, finite_or_null(F.col("kw1")).alias("kw1"), finite_or_null(F.col("kw2")).alias("kw2"),
+        finite_or_null(production_rate(F.col("asset"), F.col("flow_m"))).alias("prod"))
+    tons = to_tons_per_hour(F.col("prod"))
+    ratios = []
+    for i in (1, 2):
+        kw = F.col(f"kw{i}")
+        counts = (F.col("prod") > 0) & (F.try_divide(kw, tons) <= UNIT_POWER_LIMIT)
+        ratio = F.try_divide(F.sum(F.when(counts, kw)), F.sum(F.when(counts, tons)))
+        ratios.append(F.coalesce(ratio, F.lit(0.0)).alias(f"kwh_per_ton_{i}"))
+    return (rows.groupBy("site", "asset", F.to_date("time").alias("day"))
+            .agg(F.avg("prod").alias("production"), *ratios, F.count(F.coalesce("kw1", "kw2")).alias("_present"))
+            .where(F.col("_present") > 0).drop("_present")
+            .withColumn("kwh_per_ton", F.col("kwh_per_ton_1") + F.col("kwh_per_ton_2")))
+
+
+def refiner_energy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy per ton, written as a measurement of its own."""
+    result = energy_daily(read_table(spark, folder, "refiner_samples"))
+    path = write_measurement(result, run_folder(spark, "refiner_energy_daily"), "refiner_energy_daily", time_col=None)
+    return spark.read.parquet(path)
+
+
 def field_upsert(samples: DataFrame) -> DataFrame:
     """Base samples merged with gap fill, production and unit power updates."""
     base = to_updates(distinct_samples(samples), KEY, FIELDS, seq=0, all_fields=MERGED_FIELDS)

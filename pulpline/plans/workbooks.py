@@ -7,6 +7,8 @@
 * `refiner_routing_load` — historian export columns routed to refiners with
   common field names.
 * `upp_workbook_load` — power-meter workbooks with serial-day times.
+* `lab_log_load` — laboratory logs of the wire section, sheets without a header.
+* `workbook_cell_read` — typed cells of `.xlsx` workbooks stored as bytes.
 
 Workbook files can also be read straight from `.xlsx` files with
 `pulpline.sources.workbooks.read_workbooks`, which yields the same grid.
@@ -27,11 +29,17 @@ from pulpline.operators.sequence import assign_positions
 from pulpline.session import run_folder
 from pulpline.sources.sinks import materialize, write_measurement
 from pulpline.sources.tables import read_table
+from pulpline.sources.workbooks import typed_cells
 
 SHEET = ["file_name", "sheet_index"]
 HISTORIAN_HEADER_ROW, HISTORIAN_FIRST_COL = 3, 2
 UPP_HEADER_ROW, UPP_FIRST_COL = 2, 1
 
+LAB_FIRST_ROW = 4
+# Columns of the laboratory log sheets after the time, in sheet order.
+LAB_FIELDS = ["in_conce_S", "in_conce_M", "in_conce_R", "in_charge_S", "in_charge_M", "Drive RL", "out_conce_R",
+              "steam_sampling", "speed"]
+
 _VALID_SQL = r"""regexp_replace(trim(c, ' ' || chr(9) || chr(13)), '\.\.', '.')"""
 _IS_NUM = r"""regexp_matches({x}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')"""
 
@@ -108,6 +116,24 @@ GROUP BY file_name, field, time
 """
 
 
+LAB_LOG_LOAD_SQL = f"""
+WITH complete AS (
+  SELECT file_name, row_no, cells, try_strptime(cells[1], '%Y-%m-%d %H:%M') AS time
+  FROM workbook_rows
+  WHERE regexp_matches(file_name, '(^|/)lab/') AND sheet = 'lab_daily' AND row_no >= {LAB_FIRST_ROW}
+    AND {" AND ".join(f"cells[{i}] IS NOT NULL" for i in range(1, len(LAB_FIELDS) + 2))}
+),
+vals AS (
+  SELECT split_part(d.file_name, '/', 1) AS area, {LAB_FIELDS}[i] AS field, time, file_name, row_no,
+         {_VALID_SQL.replace('c,', 'cells[i + 1],')} AS txt
+  FROM (SELECT *, unnest(range(1, {len(LAB_FIELDS) + 1})) AS i FROM complete WHERE time IS NOT NULL) d
+)
+SELECT area, field, time, arg_max(CAST(txt AS DOUBLE), (file_name, row_no)) AS value
+FROM vals WHERE {_IS_NUM.format(x='txt')}
+GROUP BY area, field, time
+"""
+
+
 def file_index(rows: DataFrame, suffix: str = ".xlsx", prefix_block: int = 8) -> DataFrame:
     """One row per workbook file: ordinal in byte order, folder, stem, counts.
 
@@ -204,3 +230,36 @@ def upp_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
     measured = points.withColumn("measurement", file_stem(F.col("file_name")))
     path = write_measurement(measured, out, "upp", time_col="time", partition_cols=["measurement"])
     return spark.read.parquet(path).select("file_name", "field", "time", "value")
+
+
+def lab_cells(rows: DataFrame) -> DataFrame:
+    """Cells of complete laboratory log rows: file_name, row_no, time, col, field, cell, status_code, num."""
+    sheets = rows.where(F.col("file_name").rlike("(^|/)lab/") & (F.col("sheet") == "lab_daily")
+                        & (F.col("row_no") >= LAB_FIRST_ROW))
+    width = len(LAB_FIELDS) + 1
+    whole = sheets.withColumn("cells", F.slice("cells", 1, width)).where(
+        (F.size("cells") == width) & F.forall("cells", lambda c: c.isNotNull()))
+    timed = whole.withColumn("time", parse_time(F.get(F.col("cells"), 0), "yyyy-MM-dd HH:mm"))
+    cells = data_cells(timed.where(F.col("time").isNotNull()), ["file_name"], 1, extra=["time"])
+    names = F.array(*[F.lit(f) for f in LAB_FIELDS])
+    return cells.withColumn("field", F.get(names, F.col("col") - 1))
+
+
+def lab_log_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Long points of all laboratory logs in one measurement; rejected cells quarantined with position."""
+    cells = lab_cells(read_table(spark, folder, "workbook_rows"))
+    out = run_folder(spark, "lab_log_load")
+    rejected(cells).select("file_name", "row_no", "col", "field", "cell").write.parquet(os.path.join(out, "rejected_cells"))
+    latest = F.max_by("num", F.struct("file_name", "row_no"))
+    points = (valid(cells).withColumn("area", first_folder(F.col("file_name")))
+              .groupBy("area", "field", "time").agg(latest.alias("value")))
+    path = write_measurement(points, out, "lab_logs", time_col="time")
+    return spark.read.parquet(path).select("area", "field", "time", "value")
+
+
+def workbook_cell_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed cells of every readable workbook; damaged files are quarantined with the reason."""
+    out = run_folder(spark, "workbook_cell_read")
+    read = materialize(typed_cells(read_table(spark, folder, "workbook_files")), os.path.join(out, "read"))
+    read.where(F.col("damage").isNotNull()).select("file_name", "damage").write.parquet(os.path.join(out, "damaged_files"))
+    return read.where(F.col("damage").isNull()).drop("damage")

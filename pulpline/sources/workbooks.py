@@ -13,17 +13,23 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-      "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# What a cut-off or malformed workbook raises while it is read.
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, TypeError, AttributeError,
+          NotImplementedError, ElementTree.ParseError)
+CELL_SCHEMA = "file_name string, sheet_index int, sheet string, row_no int, col_no int, text string, number double, damage string"
+CELL_NAMES = ["file_name", "sheet_index", "sheet", "row_no", "col_no", "text", "number", "damage"]
+CELL_TYPES = [pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.string()]
 GRID_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("sheet", T.StringType()),
     T.StructField("sheet_index", T.IntegerType()), T.StructField("row_no", T.IntegerType()),
@@ -31,48 +37,83 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+def _position(ref: str) -> tuple[int, int]:
+    """Row and column, from 0, of a reference such as C5."""
+    letters, digits = re.fullmatch(r"([A-Z]+)([0-9]+)", ref).groups()
     index = 0
     for ch in letters:
         index = index * 26 + (ord(ch) - 64)
-    return index - 1
+    return int(digits) - 1, index - 1
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    """Plain text or joined formatted runs; pronunciation hints are left out."""
+    return "".join(t.text or "" for t in node.findall("{*}t") + node.findall("{*}r/{*}t"))
 
 
-def workbook_rows(name: str, content: bytes) -> list[tuple]:
-    """Grid rows of every sheet of one workbook file."""
+def sheet_rows(content: bytes) -> Iterator[tuple[int, str, int, dict[int, tuple[bool, str | None]]]]:
+    """Sheet position, sheet name, row number and {column: (is a number, stored text)} of every row.
+
+    A row or cell without a reference follows the one before it.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in book.namelist():
-        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in root.findall("m:si", NS)]
+        shared = [_text(si) for si in ElementTree.fromstring(book.read("xl/sharedStrings.xml")).findall("{*}si")]
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", NS)}
-    sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("m:sheets/m:sheet", NS)
-    out = []
-    for index, sheet in enumerate(sheets):
-        target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
+    targets = {r.get("Id"): r.get("Target") for r in rels}
+    for index, sheet in enumerate(ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")):
+        target = targets[sheet.get(RELATION)].lstrip("/")
         part = target if target.startswith("xl/") else f"xl/{target}"
-        root = ElementTree.fromstring(book.read(part))
-        for row in root.iter(f"{{{NS['m']}}}row"):
-            cells: dict[int, str] = {}
-            for c in row.findall("m:c", NS):
-                kind, v = c.get("t"), c.find("m:v", NS)
-                if kind == "s" and v is not None:
-                    value = shared[int(v.text)]
-                elif kind == "inlineStr":
-                    value = _text(c)
-                else:
-                    value = v.text if v is not None else None
-                cells[_column_index(c.get("r"))] = value
-            width = max(cells) + 1 if cells else 0
-            out.append((name, sheet.get("name"), index, int(row.get("r")) - 1,
-                        [cells.get(i) for i in range(width)]))
-    return out
+        row_no = -1
+        for row in ElementTree.fromstring(book.read(part)).iterfind("{*}sheetData/{*}row"):
+            row_no = int(row.get("r")) - 1 if row.get("r") else row_no + 1
+            cells, col = {}, -1
+            for cell in row.findall("{*}c"):
+                col = _position(cell.get("r"))[1] if cell.get("r") else col + 1
+                kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+                if kind == "inlineStr":
+                    inline = cell.find("{*}is")
+                    value = _text(inline) if inline is not None else None
+                elif kind == "s" and value is not None:
+                    value = shared[int(value)]
+                elif kind == "b" and value is not None:
+                    value = "TRUE" if value.strip() == "1" else "FALSE"
+                cells[col] = (kind == "n", value)
+            yield index, sheet.get("name"), row_no, cells
+
+
+def workbook_rows(name: str, content: bytes) -> list[tuple]:
+    """Grid rows of every sheet of one workbook file."""
+    return [(name, sheet, index, row_no, [cells.get(i, (False, None))[1] for i in range(max(cells, default=-1) + 1)])
+            for index, sheet, row_no, cells in sheet_rows(content)]
+
+
+def _cells(name: str, content: bytes) -> list[tuple]:
+    """Typed cells of one workbook, or one row that says why it cannot be read."""
+    try:
+        return [(name, index, sheet, row_no, col, None if is_number else value, float(value) if is_number else None, None)
+                for index, sheet, row_no, cells in sheet_rows(content) for col, (is_number, value) in cells.items() if value]
+    except DAMAGE as error:
+        return [(name, None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
+
+
+def typed_cells(files: DataFrame) -> DataFrame:
+    """One row per stored cell of the workbooks in `files` (file_name, content), by position.
+
+    Number cells fill `number`, all others `text`; booleans read TRUE or FALSE and
+    formulas give their stored result.  A damaged file gives a single row that
+    holds only its name and `damage`, the reason.
+    """
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column(0), batch.column(1)):
+                rows = _cells(name.as_py(), content.as_py())
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, kind) for values, kind in zip(zip(*rows), CELL_TYPES)], CELL_NAMES)
+
+    return files.select("file_name", "content").mapInArrow(parse, CELL_SCHEMA)
 
 
 def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,9 +10,13 @@ is one grouped aggregate with fixed-width buffers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulpline.sources.sinks import path_exists
+
 
 def to_updates(df: DataFrame, keys: list[str], fields: list[str], seq: int,
                all_fields: list[str] | None = None) -> DataFrame:
@@ -23,7 +27,27 @@ def to_updates(df: DataFrame, keys: list[str], fields: list[str], seq: int,
                               for f in columns], F.lit(seq).cast("long").alias("seq"))
 
 
-def resolve_fields(log: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """One row per key present in the log; the latest non-null write per field."""
+def resolve_fields(log: DataFrame, keys: list[str], fields: list[str], *more: Column) -> DataFrame:
+    """One row per key present in the log; the latest non-null write per field, and any `more` aggregates."""
     aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f) for f in fields]
-    return log.groupBy(*keys).agg(*aggs)
+    return log.groupBy(*keys).agg(*aggs, *more)
+
+
+def append_update(log: str, df: DataFrame, keys: list[str], fields: list[str], all_fields: list[str]) -> int:
+    """Append one write of `fields` to the update log at `log`; returns its sequence number.
+
+    Every write gets a folder and a number of its own, one above the last, so a
+    later write wins.  Of two writers that take the same number at once, the
+    second fails and can be run again.
+    """
+    spark = df.sparkSession
+    last = read_updates(spark, log).agg(F.max("seq")).first()[0] if path_exists(spark, log) else None
+    seq = 0 if last is None else last + 1
+    updates = to_updates(df, keys, fields, seq, all_fields).drop("seq")
+    updates.write.mode("errorifexists").parquet(os.path.join(log, f"seq={seq}"))
+    return seq
+
+
+def read_updates(spark: SparkSession, log: str) -> DataFrame:
+    """All writes of an update log, each row with the number of its write."""
+    return spark.read.parquet(log).withColumn("seq", F.col("seq").cast("long"))

@@ -6,9 +6,15 @@
 * `refiner_production` — production from stock flow and line consistency.
 * `refiner_unit_power`, `refiner_unit_power_hourly` — motor power per unit
   of production, zeroing implausible values, and its hourly means.
+* `refiner_production_restatement` — production and unit power restated with
+  the measured consistency, as a later write that wins.
 * `refiner_field_upsert` — derived fields merged into the refiner table,
   the newest non-null write of each field winning.
 
+Gap fill, production, unit power and the restatement append to an update log
+(`pulpline.operators.upsert`).  Jobs given the same `log` share it, and the
+newest write of a field wins.
+
 A sample is identified by (site, asset, time); stored copies are equal.
 """
 
@@ -16,7 +22,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.functions.kpi import UNIT_POWER_LIMIT, production_rate, to_tons_per_hour, unit_power
@@ -24,7 +30,7 @@ from pulpline.functions.values import finite_or_null
 from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.series import (filled_value, grid_blocks, neighbours, regular_grid,
                                        truncate_toward_zero)
-from pulpline.operators.upsert import resolve_fields, to_updates
+from pulpline.operators.upsert import append_update, read_updates, resolve_fields, to_updates
 from pulpline.session import run_folder
 from pulpline.sources.sinks import materialize, write_measurement
 from pulpline.sources.tables import read_table
@@ -147,6 +153,22 @@ HAVING count(*) FILTER (WHERE isfinite(kw1) OR isfinite(kw2)) > 0
 """
 
 
+def _restated_sql(kw: str) -> str:
+    return _unit_sql(kw).replace("prod", "coalesce(measured, prod_before)")
+
+
+REFINER_PRODUCTION_RESTATEMENT_SQL = f"""
+WITH runs AS (
+  SELECT DISTINCT site, asset, time, kw1, kw2, {_PROD_SQL} AS prod_before,
+         CASE WHEN isfinite(con) THEN con / 100 * flow_m END AS measured
+  FROM refiner_samples WHERE flow_m IS NOT NULL AND (asset LIKE '%LB%' OR asset LIKE '%NB%')
+)
+SELECT site, asset, time, prod_before, coalesce(measured, prod_before) AS prod,
+       {_restated_sql("kw1")} AS kw_bu1, {_restated_sql("kw2")} AS kw_bu2, measured IS NOT NULL AS restated
+FROM runs
+"""
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """One row per (site, asset, time); stored copies are equal rows."""
     return samples.dropDuplicates(KEY)
@@ -195,13 +217,13 @@ def gap_fill(samples: DataFrame, start: str = GRID_START, end: str = GRID_END,
 
 
 def refiner_gap_fill(spark: SparkSession, folder: str, start: str = GRID_START, end: str = GRID_END,
-                     step_seconds: int = STEP_SECONDS, int_cols: list[str] | None = None) -> DataFrame:
+                     step_seconds: int = STEP_SECONDS, int_cols: list[str] | None = None,
+                     log: str | None = None) -> DataFrame:
     """Gap-filled grid rows, appended to the refiner update log and returned."""
     filled = gap_fill(read_table(spark, folder, "refiner_samples"), start, end, step_seconds, int_cols)
     store = run_folder(spark, "refiner_gap_fill")
     table = materialize(filled, os.path.join(store, "filled"))
-    to_updates(table, KEY, FIELDS, seq=1, all_fields=MERGED_FIELDS).write.parquet(
-        os.path.join(store, "refiner_updates"))
+    append_update(log or os.path.join(store, "refiner_updates"), table, KEY, FIELDS, MERGED_FIELDS)
     return table
 
 
@@ -234,13 +256,12 @@ def production(samples: DataFrame) -> DataFrame:
             .select(*KEY, production_rate(F.col("asset"), F.col("flow_m")).alias("prod")))
 
 
-def refiner_production(spark: SparkSession, folder: str) -> DataFrame:
+def refiner_production(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
     """Production per sample, written back as a field of the refiner measurement."""
-    result = production(read_table(spark, folder, "refiner_samples"))
     store = run_folder(spark, "refiner_production")
-    path = write_measurement(to_updates(result, KEY, ["prod"], seq=2, all_fields=MERGED_FIELDS), store,
-                             "refiner_updates", time_col="time")
-    return spark.read.parquet(path).select(*KEY, "prod")
+    table = materialize(production(read_table(spark, folder, "refiner_samples")), os.path.join(store, "production"))
+    append_update(log or os.path.join(store, "refiner_updates"), table, KEY, ["prod"], MERGED_FIELDS)
+    return table
 
 
 def unit_powers(samples: DataFrame) -> DataFrame:
@@ -253,13 +274,12 @@ def unit_powers(samples: DataFrame) -> DataFrame:
         unit_power(F.col("kw2"), F.col("prod")).alias("kw_bu2"))
 
 
-def refiner_unit_power(spark: SparkSession, folder: str) -> DataFrame:
+def refiner_unit_power(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
     """Unit power per sample, written back as fields of the refiner measurement."""
     result = unit_powers(read_table(spark, folder, "refiner_samples"))
     store = run_folder(spark, "refiner_unit_power")
     table = materialize(result, os.path.join(store, "unit_power"))
-    to_updates(table, KEY, ["kw_bu1", "kw_bu2"], seq=3, all_fields=MERGED_FIELDS).write.parquet(
-        os.path.join(store, "refiner_updates"))
+    append_update(log or os.path.join(store, "refiner_updates"), table, KEY, ["kw_bu1", "kw_bu2"], MERGED_FIELDS)
     return table
 
 
@@ -275,6 +295,36 @@ def refiner_unit_power_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return unit_power_hourly(read_table(spark, folder, "refiner_samples"))
 
 
+RESTATED = ["prod", "kw_bu1", "kw_bu2"]
+
+
+def indicators(samples: DataFrame, prod: Column) -> DataFrame:
+    """Production `prod` and the unit power that follows from it."""
+    return samples.withColumn("prod", prod).select(
+        *KEY, "prod", unit_power(F.col("kw1"), F.col("prod")).alias("kw_bu1"),
+        unit_power(F.col("kw2"), F.col("prod")).alias("kw_bu2"))
+
+
+def refiner_production_restatement(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Restate production and unit power where the consistency was measured.
+
+    Two writes go to the update log: with the fixed consistency of the line, then
+    with the measured one.  Values are resolved from the whole log, so whatever is
+    written last wins.
+    """
+    log = log or os.path.join(run_folder(spark, "refiner_production_restatement"), "refiner_updates")
+    line = F.col("asset").contains("LB") | F.col("asset").contains("NB")
+    samples = distinct_samples(read_table(spark, folder, "refiner_samples")).where(F.col("flow_m").isNotNull() & line)
+    fixed = indicators(samples, production_rate(F.col("asset"), F.col("flow_m")))
+    first = append_update(log, fixed, KEY, RESTATED, MERGED_FIELDS)
+    measured = samples.where(finite_or_null(F.col("con")).isNotNull())
+    second = append_update(log, indicators(measured, F.col("con") / 100 * F.col("flow_m")), KEY, RESTATED, MERGED_FIELDS)
+    writes = read_updates(spark, log)
+    final = resolve_fields(writes, KEY, RESTATED, F.max(F.when(F.col("seq") == first, F.col("prod"))).alias("prod_before"),
+                           F.max(F.col("seq") == second).alias("restated"), F.max(F.col("seq") == first).alias("_run"))
+    return final.where("_run").select(*KEY, "prod_before", *RESTATED, "restated")
+
+
 def energy_daily(samples: DataFrame) -> DataFrame:
     """Per refiner and day: mean production and kWh per ton of each motor and of both.
 

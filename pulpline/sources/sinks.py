@@ -73,6 +73,11 @@ def write_csv(df: DataFrame, path: str, partition_cols: list[str] | None = None,
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def drop_measurement(spark: SparkSession, store: str, name: str) -> None:
     """Remove a scratch measurement this process wrote to `store`."""
     path = measurement_path(store, name)

@@ -22,10 +22,12 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,7 @@ from pulpline.functions.timefn import from_epoch
 from pulpline.functions.values import OK, value_number, value_status
 from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.points import mapped_readings
+from pulpline.sources.sinks import path_exists
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("site", T.StringType()),
@@ -189,3 +192,65 @@ def start_merge_stream(rows: DataFrame, names: list[str], out: str, checkpoint:
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
     return writer.start()
+
+
+@contextmanager
+def exact_column_names(spark: SparkSession) -> Iterator[None]:
+    """Tell columns apart by case while wide tables with raw tag names are written or read."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def start_growing_tables(rows: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append written seconds to one wide table per line, whose columns grow with the signals seen.
+
+    Each batch adds files with the columns it has values for; earlier files are
+    never rewritten and read null in later columns.  A repeated batch replaces
+    its own folder, so no second is lost or doubled.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("kind") == "row").persist()
+        # Lines and their signals are small dictionaries.
+        found = batch.select("line", F.explode(F.map_keys("cells")).alias("name")).distinct().collect()
+        columns: dict[str, list[str]] = {}
+        for r in found:
+            columns.setdefault(r["line"], []).append(r["name"])
+        with exact_column_names(batch.sparkSession):
+            for line, names in columns.items():
+                wide = batch.where(F.col("line") == line).select(
+                    F.struct("site", "time").alias("row"),
+                    F.struct(*[F.col("cells")[F.lit(n)].alias(n) for n in sorted(names)]).alias("signals"))
+                wide.write.mode("overwrite").parquet(os.path.join(out, quote(line, safe=""), f"batch={batch_id}"))
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="3 seconds")
+    return writer.start()
+
+
+def column_report(spark: SparkSession, out: str, lines: list[str], report: str) -> DataFrame:
+    """Per site, line and column of the growing tables: cells, mean, first and last second."""
+    with exact_column_names(spark):
+        for line in lines:
+            path = os.path.join(out, quote(line, safe=""))
+            if not path_exists(spark, path):
+                continue
+            table = spark.read.option("mergeSchema", True).parquet(path)
+            cells = F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"signals.{quoted(n)}").alias("value"))
+                              for n in table.schema["signals"].dataType.names])
+            long = table.select("row.site", "row.time", F.inline(cells)).where(F.col("value").isNotNull())
+            (long.groupBy("site", F.lit(line).alias("line"), "column")
+             .agg(F.count("*").alias("cells"), F.avg("value").alias("mean_value"),
+                  F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+             .write.mode("append").parquet(report))
+    schema = ("site string, line string, column string, cells long, mean_value double, "
+              "first_time timestamp, last_time timestamp")
+    return spark.read.schema(schema).parquet(report) if path_exists(spark, report) else spark.createDataFrame([], schema)

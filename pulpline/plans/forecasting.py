@@ -9,26 +9,26 @@
 * `forecast_fit_score`, `forecast_error_report`, `forecast_next_step` — a
   next-minute steam forecaster per site, its test predictions, its errors
   and the prediction after the last observation.
+* `forecast_windows_short`, `forecast_backtest` — the same forecaster on the
+  long minute history, scored window by window and against two baselines.
 * `forecast_per_asset` — one forecaster per refiner with training and
   validation loss per epoch.
 
-Models are linear in compact window summaries and fitted from sufficient
-statistics (`pulpline.operators.forecast`).
+Models are linear in compact window summaries and fitted from sums of
+products (`pulpline.operators.forecast`).
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pulpline.operators.forecast import (fit_groups, inverse_scale, look_back_windows, minmax_scale, models_frame,
-                                         next_step_blocks, predict, sufficient_stats, summary_size, time_split,
-                                         window_summary)
+from pulpline.operators.forecast import (fit_linear, look_back_windows, minmax_scale, next_step_blocks, predict_linear,
+                                         time_split, window_inputs)
 from pulpline.operators.lookup import sized_broadcast
-from pulpline.operators.sequence import assign_positions
 from pulpline.plans.control_system import DCS_SECONDS_SQL, MEAN_COLUMNS, minute_driver_correlation, minute_means
 from pulpline.plans.refiners import distinct_samples
 from pulpline.session import reuse, run_folder
@@ -37,7 +37,6 @@ from pulpline.sources.tables import read_table
 
 LOOK_BACK = 300
 TRAIN_FRACTION = 0.7
-EPOCHS = 10
 FEATURES = sorted(MEAN_COLUMNS)
 TARGET = "mean_hs_stm"
 TARGET_INDEX = FEATURES.index(TARGET)
@@ -88,10 +87,6 @@ def feature_rows(scaled: DataFrame, columns: list[str]) -> DataFrame:
             .select("site", "minute", F.transform("s", lambda e: e["scaled"]).alias("features")))
 
 
-def target_stats(scaled: DataFrame, column: str = TARGET) -> DataFrame:
-    return scaled.where(F.col("column") == column).select("site", "lo", "hi").distinct()
-
-
 def steam_windows(dcs: DataFrame, look_back: int = LOOK_BACK, scaled: DataFrame | None = None) -> DataFrame:
     rows = feature_rows(scaled if scaled is not None else scaled_minutes(dcs), FEATURES)
     rows = rows.withColumn("target", F.get(F.col("features"), TARGET_INDEX))
@@ -103,61 +98,64 @@ def forecast_windows(spark: SparkSession, folder: str, look_back: int = LOOK_BAC
     return steam_windows(read_table(spark, folder, "dcs_wide"), look_back)
 
 
-def _with_summary(windows: DataFrame, look_back: int, n_features: int, target_index: int) -> DataFrame:
-    return windows.withColumn("summary", window_summary(F.col("x"), target_index, n_features, look_back))
+#: Fits a forecaster per site, stores it below a folder and returns the windows with `predicted`.
+Trainer = Callable[[DataFrame, str], DataFrame]
+
+
+def linear_trainer(windows: DataFrame, out: str) -> DataFrame:
+    """Fit one linear model per site on the training windows, store it below `out` with its losses
+    per epoch, and return the windows of these sites with `predicted`."""
+    models = materialize(fit_linear(windows, ["site"]), os.path.join(out, "models"))
+    return predict_linear(windows, models, ["site"])
+
 
+def complete_minutes(minutes: DataFrame) -> DataFrame:
+    """site, minute, features and target of the minutes whose means are all finite."""
+    for c in FEATURES:
+        minutes = minutes.where(F.abs(c) < float("inf"))  # also false for NaN, the largest number in Spark's order
+    return minutes.select("site", "minute", F.array(*FEATURES).alias("features"), F.col(TARGET).alias("target"))
 
-def fit_site_models(spark: SparkSession, windows: DataFrame, look_back: int, out: str,
-                    epochs: int = EPOCHS) -> DataFrame:
-    """Fit one model per site on its training windows; store models and losses."""
-    d = summary_size(len(FEATURES), look_back)
-    summarized = _with_summary(windows, look_back, len(FEATURES), TARGET_INDEX)
-    stats = sufficient_stats(summarized, ["site"], "summary", "y", d)
-    models, history = fit_groups(stats, ["site"], d, epochs)
-    frame = models_frame(spark, models, ["site"], [T.StringType()])
-    frame.write.mode("overwrite").parquet(os.path.join(out, "models"))
-    loss_schema = "site string, epoch int, train_loss double, val_loss double"
-    spark.createDataFrame(history, loss_schema).write.mode("overwrite").parquet(os.path.join(out, "losses"))
-    return spark.read.parquet(os.path.join(out, "models"))
+
+def steam_inputs(rows: DataFrame, look_back: int) -> DataFrame:
+    """Train and test windows, and per site the window after the last complete minute (split 'next', y null)."""
+    split = time_split(rows, ["site"], "minute", TRAIN_FRACTION)
+    from_end = F.col("position") - F.col("n") + look_back
+    tail = split.where((F.col("n") >= look_back) & (from_end >= 0)).withColumn("pos", from_end)
+    ahead = (tail.where(F.col("position") == F.col("n") - 1)
+             .withColumn("minute", F.col("minute") + F.expr("INTERVAL 1 MINUTE"))
+             .withColumn("pos", F.lit(look_back).cast("long")).withColumn("target", F.lit(None).cast("double")))
+    following = tail.unionByName(ahead).withColumn("split", F.lit("next")).withColumn("part", F.lit(3))
+    return window_inputs(split.unionByName(following), ["site"], "minute", look_back)
 
 
-def scored_windows(spark: SparkSession, dcs: DataFrame, look_back: int, out: str,
-                   scaled: DataFrame | None = None) -> DataFrame:
-    """All windows with the site model's scaled prediction (persisted once)."""
-    windows = materialize(steam_windows(dcs, look_back, scaled), os.path.join(out, "windows"))
-    models = fit_site_models(spark, windows, look_back, out)
-    summarized = _with_summary(windows, look_back, len(FEATURES), TARGET_INDEX)
-    return predict(summarized, models, ["site"], "summary")
+def steam_forecasts(minutes: DataFrame, look_back: int, out: str) -> DataFrame:
+    """Every window of a site with a model, with `y` and `predicted` in physical units.
+
+    The model is linear with an intercept, so it is fitted on the means as they
+    are: scaling them first would give the same forecasts.
+    """
+    return linear_trainer(reuse(steam_inputs(reuse(complete_minutes(minutes)), look_back)), out)
 
 
 def forecast_fit_score(spark: SparkSession, folder: str, look_back: int = LOOK_BACK) -> DataFrame:
     """Test windows with actual and predicted steam use in physical units."""
-    dcs = read_table(spark, folder, "dcs_wide")
     out = run_folder(spark, "forecast_fit_score")
-    scaled = reuse(scaled_minutes(dcs))
-    scored = scored_windows(spark, dcs, look_back, out, scaled).where(F.col("split") == "test")
-    stats = target_stats(scaled)
-    result = scored.join(stats, ["site"], "inner").select(
-        "site", "label_time",
-        inverse_scale(F.col("y"), F.col("lo"), F.col("hi")).alias("actual"),
-        inverse_scale(F.col("prediction"), F.col("lo"), F.col("hi")).alias("predicted"))
+    scored = steam_forecasts(minute_means(read_table(spark, folder, "dcs_wide")), look_back, out)
+    result = scored.where(F.col("split") == "test").select("site", "label_time", F.col("y").alias("actual"), "predicted")
     return materialize(result, os.path.join(out, "scores"))
 
 
 def forecast_error_report(spark: SparkSession, folder: str, look_back: int = LOOK_BACK) -> DataFrame:
     """Per (site, split): windows, sse and mse (scaled) and rmse (physical)."""
-    dcs = read_table(spark, folder, "dcs_wide")
     out = run_folder(spark, "forecast_error_report")
-    scaled = reuse(scaled_minutes(dcs))
-    scored = scored_windows(spark, dcs, look_back, out, scaled)
-    stats = target_stats(scaled)
-    err = (F.col("y") - F.col("prediction"))
-    report = (scored.groupBy("site", "split")
-              .agg(F.count("*").alias("windows"), F.sum(err * err).alias("sse"))
-              .withColumn("mse", F.col("sse") / F.col("windows"))
-              .join(stats, ["site"], "inner")
-              .withColumn("rmse", F.sqrt("mse") * (F.col("hi") - F.col("lo"))))
-    return report.select("site", "split", "windows", "sse", "mse", "rmse")
+    minutes = reuse(minute_means(read_table(spark, folder, "dcs_wide")))
+    scored = steam_forecasts(minutes, look_back, out).where(F.col("split") != "next")
+    ranges = complete_minutes(minutes).groupBy("site").agg((F.max("target") - F.min("target")).alias("width"))
+    error = F.try_divide(F.col("y") - F.col("predicted"), F.col("width"))
+    return (scored.join(ranges, ["site"]).groupBy("site", "split", "width")
+            .agg(F.count("*").alias("windows"), F.coalesce(F.sum(error * error), F.lit(0.0)).alias("sse"))
+            .withColumn("mse", F.col("sse") / F.col("windows")).withColumn("rmse", F.sqrt("mse") * F.col("width"))
+            .select("site", "split", "windows", "sse", "mse", "rmse"))
 
 
 def forecast_next_step(spark: SparkSession, folder: str, look_back: int = LOOK_BACK) -> DataFrame:
@@ -165,27 +163,44 @@ def forecast_next_step(spark: SparkSession, folder: str, look_back: int = LOOK_B
 
     Sites without a trained model fall back to persistence (the last value).
     """
-    dcs = read_table(spark, folder, "dcs_wide")
     out = run_folder(spark, "forecast_next_step")
-    scaled = reuse(scaled_minutes(dcs))
-    rows = feature_rows(scaled, FEATURES)
-    ranked = assign_positions(rows, ["site"], ["minute"], F.date_trunc("day", F.col("minute")))
-    sizes = rows.groupBy("site").agg(F.count("*").alias("n"), F.max("minute").alias("last_minute"))
-    tail = ranked.join(sizes, ["site"], "inner").where(
-        (F.col("n") >= look_back) & (F.col("position") >= F.col("n") - look_back))
-    last = (tail.groupBy("site", "last_minute")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "features"))).alias("s"))
-            .select("site", "last_minute", F.transform("s", lambda e: e["features"]).alias("x")))
-    windows = materialize(steam_windows(dcs, look_back, scaled), os.path.join(out, "windows"))
-    models = fit_site_models(spark, windows, look_back, out)
-    summarized = _with_summary(last, look_back, len(FEATURES), TARGET_INDEX)
-    scored = predict(summarized, models, ["site"], "summary").select("site", "last_minute", "prediction")
-    fallback = summarized.select("site", "last_minute",
-                                 F.get(F.get(F.col("x"), look_back - 1), TARGET_INDEX).alias("persist"))
-    joined = fallback.join(scored.drop("last_minute"), ["site"], "left").join(target_stats(scaled), ["site"])
-    value = F.coalesce(F.col("prediction"), F.col("persist"))
-    return joined.select("site", (F.col("last_minute") + F.expr("INTERVAL 1 MINUTE")).alias("time"),
-                         inverse_scale(value, F.col("lo"), F.col("hi")).alias("predicted"))
+    windows = reuse(steam_inputs(reuse(complete_minutes(minute_means(read_table(spark, folder, "dcs_wide")))), look_back))
+    ahead = windows.where(F.col("split") == "next")
+    modelled = linear_trainer(windows, out).where(F.col("split") == "next").select("site", "predicted")
+    return ahead.join(modelled, ["site"], "left").select(
+        "site", F.col("label_time").alias("time"), F.coalesce("predicted", "last").alias("predicted"))
+
+
+def forecast_windows_short(spark: SparkSession, folder: str, look_back: int = 30) -> DataFrame:
+    """Every train and test window scored, and the next minute predicted, from the long minute history."""
+    out = run_folder(spark, "forecast_windows_short")
+    scored = steam_forecasts(read_table(spark, folder, "dcs_minutes"), look_back, out)
+    return materialize(scored.select("site", "split", "label_time", F.col("y").alias("actual"), "predicted"),
+                       os.path.join(out, "scores"))
+
+
+def forecast_backtest(spark: SparkSession, folder: str, look_back: int = 60, max_gap: int = 60,
+                      trainer: Trainer = linear_trainer) -> DataFrame:
+    """Test errors of the model, of the last value and of the training mean, per site.
+
+    Windows with a step of more than `max_gap` seconds are left out.  `trainer`
+    gets the windows and a folder for its models; it fits on those of split
+    'train' and returns the windows with `predicted`.
+    """
+    out = run_folder(spark, "forecast_backtest")
+    split = time_split(reuse(complete_minutes(read_table(spark, folder, "dcs_minutes"))), ["site"], "minute", TRAIN_FRACTION)
+    windows = reuse(window_inputs(split, ["site"], "minute", look_back).where(F.col("widest_gap") <= max_gap))
+    train, test = F.col("split") == "train", F.col("split") == "test"
+    counts = windows.groupBy("site").agg(F.count_if(train).alias("train_windows"), F.count_if(test).alias("test_windows"),
+                                         F.avg(F.when(train, F.col("y"))).alias("mean"))
+    both = counts.where((F.col("train_windows") > 0) & (F.col("test_windows") > 0))
+
+    def rmse(guess: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("y") - F.col(guess), 2))).alias(f"rmse_{guess}")
+
+    scored = trainer(windows, out).where(test).withColumnRenamed("predicted", "model")
+    return (scored.join(sized_broadcast(both), ["site"]).groupBy("site", "train_windows", "test_windows")
+            .agg(rmse("last"), rmse("mean"), rmse("model")))
 
 
 def block_sequences(spark: SparkSession, folder: str, length: int = BLOCK_LENGTH) -> DataFrame:
@@ -204,8 +219,8 @@ def block_sequences(spark: SparkSession, folder: str, length: int = BLOCK_LENGTH
     return next_step_blocks(rows, ["site"], "minute", "features", "power", length)
 
 
-def asset_windows(samples: DataFrame, look_back: int = ASSET_LOOK_BACK) -> DataFrame:
-    """Look-back windows per refiner from complete one-minute means, scaled per asset."""
+def asset_inputs(samples: DataFrame, look_back: int = ASSET_LOOK_BACK) -> DataFrame:
+    """Window inputs per refiner from complete one-minute means, scaled per asset."""
     rows = distinct_samples(samples).withColumn("minute", F.date_trunc("minute", F.col("time")))
     means = rows.groupBy("site", "asset", "minute").agg(*[F.avg(c).alias(c) for c in ASSET_FIELDS])
     complete = F.lit(True)
@@ -219,22 +234,15 @@ def asset_windows(samples: DataFrame, look_back: int = ASSET_LOOK_BACK) -> DataF
             .select("site", "asset", "minute", F.transform("s", lambda e: e["scaled"]).alias("features")))
     wide = wide.withColumn("target", F.get(F.col("features"), len(ASSET_FIELDS) - 1))
     split = time_split(wide, ["site", "asset"], "minute", TRAIN_FRACTION)
-    return look_back_windows(split, ["site", "asset"], "features", "target", "minute", look_back)
+    return window_inputs(split, ["site", "asset"], "minute", look_back)
 
 
 def forecast_per_asset(spark: SparkSession, folder: str, epochs: int = ASSET_EPOCHS,
                        look_back: int = ASSET_LOOK_BACK) -> DataFrame:
     """Per refiner and epoch: training and validation mean squared error."""
-    samples = read_table(spark, folder, "refiner_samples")
     out = run_folder(spark, "forecast_per_asset")
-    windows = materialize(asset_windows(samples, look_back), os.path.join(out, "windows"))
-    n_features = len(ASSET_FIELDS)
-    d = summary_size(n_features, look_back)
-    summarized = windows.withColumn("summary", window_summary(F.col("x"), n_features - 1, n_features, look_back))
-    stats = sufficient_stats(summarized, ["site", "asset"], "summary", "y", d)
-    models, history = fit_groups(stats, ["site", "asset"], d, epochs)
-    models_frame(spark, models, ["site", "asset"], [T.StringType(), T.StringType()]).write.parquet(
-        os.path.join(out, "models"))
-    schema = "site string, asset string, epoch int, train_loss double, val_loss double"
-    losses = spark.createDataFrame([h for h in history if h[-1] == h[-1]], schema)
-    return materialize(losses, os.path.join(out, "losses"))
+    windows = asset_inputs(read_table(spark, folder, "refiner_samples"), look_back)
+    models = materialize(fit_linear(windows, ["site", "asset"], epochs), os.path.join(out, "models"))
+    return (models.select("site", "asset", F.posexplode("losses").alias("epoch", "loss"))
+            .where(F.col("loss.val_loss").isNotNull())
+            .select("site", "asset", (F.col("epoch") + 1).alias("epoch"), "loss.train_loss", "loss.val_loss"))

@@ -106,8 +106,10 @@ def scan(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: n
                 likely = left[np.argpartition(part, 2 * k)[:2 * k]]
                 gap = turned[likely] - sought[q]
                 limit = np.sort(np.einsum("ij,ij->i", gap, gap))[k - 1]
-            far = part * dims / seen > limit * (1 + DOUBT / np.sqrt(seen)) ** 2 + 1e-9
-            left, part = left[~far], part[~far]
+            near = np.flatnonzero(part * dims / seen <= limit * (1 + DOUBT / np.sqrt(seen)) ** 2 + 1e-9)
+            if len(near) < k:  # never abandon so many that fewer than k stay
+                near = np.argpartition(part, k)[:k]
+            left, part = left[near], part[near]
         score = (units[left] * asked[q]).sum(axis=1)
         best = np.lexsort((ids[left], -score))[:k]
         yield int(query_ids[q]), ids[left][best], score[best]
@@ -122,7 +124,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
     non-finite number take no part, nor do null ids; of several vectors with
     one id the smallest counts.  Centres are learned from at most
     `SAMPLE_VECTORS` rows, but every vector is in a list.  A query visits as
-    many lists as it takes to find `recall` of the neighbours in that sample.
+    many lists as it takes to find `recall` of the neighbours in that sample; if
+    these hold fewer than k candidates, it is compared with all vectors.
     """
     spark = vectors.sparkSession
 
@@ -161,15 +164,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
     schema = "list int, id long, vector array<double>"
     held = save(pool.mapInArrow(deal(1), schema), "listed-vectors")
     wanted = save(asked.mapInArrow(deal(probes), schema), "listed-queries")
-    # One row per list: how many parts its vectors and its queries are in.
-    sizes = (held.groupBy("list").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
-             .join(wanted.groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("shifts")), "list"))
-    sizes = F.broadcast(sizes)
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    left = held.join(sizes, "list").select("list", own("parts").alias("part"), every("shifts").alias("shift"), "id", "vector")
-    right = wanted.join(sizes, "list").select("list", every("parts").alias("part"), own("shifts").alias("shift"), "id", "vector")
-
     def compare(some: pa.Table, others: pa.Table) -> pa.Table:
         found = []
         if len(some) and len(others):
@@ -179,7 +173,27 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, recall:
                          "vec_id": pa.array(np.concatenate([np.zeros(0, np.int64), *(i for _, i, _ in found)]), pa.int64()),
                          "score": pa.array(np.concatenate([np.zeros(0), *(s for _, _, s in found)]), pa.float64())})
 
-    keys = ["list", "part", "shift"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def search(held: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The k best candidates of each query in all lists that it is dealt to."""
+        # One row per list: how many parts its vectors and its queries are in.
+        sizes = (held.groupBy("list").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
+                 .join(wanted.groupBy("list").agg(F.ceil(F.count("*") / PART_QUERIES).alias("shifts")), "list"))
+        sizes = F.broadcast(sizes)
+        own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+        every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+        left = held.join(sizes, "list").select("list", own("parts").alias("part"), every("shifts").alias("shift"), "id", "vector")
+        right = wanted.join(sizes, "list").select("list", every("parts").alias("part"), own("shifts").alias("shift"), "id", "vector")
+        keys = ["list", "part", "shift"]
+        found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    found = save(search(held, wanted), "neighbours")
+    # Small lists can leave a query short of neighbours; such queries look through one list of all vectors.
+    full = found.where(F.col("rank") == min(k, total)).select(F.col("query_id").alias("id"))
+    short = save(asked.join(full, "id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    whole = F.lit(0).alias("list")
+    again = search(pool.select(whole, "id", "vector"), short.select(whole, "id", "vector"))
+    return found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(*found.columns).union(again)

@@ -242,6 +242,21 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_isolated_vectors_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([np.repeat(rng.normal(size=(8, 24)), 150, axis=0), rng.normal(size=(12, 24))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(list)
+    for r in nearest_vectors(table, table.where("vec_id % 100 = 0 OR vec_id >= 1200"), k=5).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["score"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert set(found) == {*range(0, 1200, 100), *range(1200, 1212)}
+    for q, scores in found.items():
+        assert scores == pytest.approx(np.sort(np.delete(unit @ unit[q], q))[::-1][:5])
+    few = nearest_vectors(table.where("vec_id >= 1200"), table.where("vec_id IN (0, 1200)"), k=20)
+    assert {r["query_id"]: r["count"] for r in few.groupBy("query_id").count().collect()} == {0: 12, 1200: 11}
+
+
 def test_mixture_follows_weights_and_shortages(spark, none):
     rows = [(i, "w " * 10, s, "en") for s, n in (("a", 2000), ("b", 1000), ("c", 20)) for i in range(hash_base(s), hash_base(s) + n)]
     table = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, source string, lang string")

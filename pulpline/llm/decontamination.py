@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulpline.llm.pieces import HashIndex
@@ -72,21 +72,26 @@ def tiles(doc_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tuple[int,
     return out
 
 
+def _one_case(text: Column) -> Column:
+    """Text in which upper- and lower-cased copies are equal, in all letters; upper case last, as ß has the capitals SS."""
+    return F.upper(F.lower(text.cast("string")))
+
+
 def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, coverage: float = 0.5, id_col: str = "doc_id",
                  text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of a document and a test item at least `coverage` of whose words lie in shared tiles.
 
-    Tiles have `size` words or more; case of A-Z, blanks and ASCII punctuation
-    do not matter.  Returns doc_id, text_key (a hash of the document's text),
+    Tiles have `size` words or more; case, blanks and ASCII punctuation do
+    not matter.  Returns doc_id, text_key (a hash of the document's text),
     item_id, coverage, n_tiles and longest (words).  Null and empty texts match
     nothing; an item with fewer words than `size` matches only a document that
     is the same few words.  Repeated rows and items are reported each time.
 
     The items are searched for in passes of bounded size, whatever their number.
     """
-    items = items.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).cast("string").alias("text"))
+    items = items.select(F.col(item_id_col).cast("string").alias("id"), _one_case(F.col(item_text_col)).alias("text"))
     passes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES + 1
-    docs = docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), F.col(text_col).cast("string"))
+    docs = docs.select(F.col(id_col).cast("long"), F.xxhash64(text_col), _one_case(F.col(text_col)))
 
     def matches(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

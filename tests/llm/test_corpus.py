@@ -188,9 +188,9 @@ def test_token_files_and_counts(docs, none):
 
 def test_decontamination_finds_reordered_items(spark, docs, none):
     rng = random.Random(9)
-    item = prose(rng, 40)
+    item = [*prose(rng, 39), "straße"]
     moved = item[25:] + prose(rng, 6) + item[:25]
-    more = [(1001, " ".join(prose(rng, 50) + item + prose(rng, 9))), (1002, " , ".join(moved).upper().replace("É", "é")),
+    more = [(1001, " ".join(prose(rng, 50) + item + prose(rng, 9))), (1002, " , ".join(moved).upper()),
             (1003, " ".join(prose(rng, 50) + item[:12])), (None, " ".join(item)), (1004, None)]
     some = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (None, ""), (9, "too few")], "item_id int, text string")

@@ -140,6 +140,13 @@ class Network:
         return g, back
 
 
+def untrained(seed: int = 0) -> Network:
+    """A network that has learned nothing and so holds no text for toxic: every score is 0."""
+    net = Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
+    net.scale, net.shift = 0.0, -np.inf
+    return net
+
+
 class Texts:
     """Training texts as distinct words and windows over them."""
 
@@ -294,12 +301,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     Ids are drawn from `labels` first, twice as many as needed, so that only
     their texts are gathered from `docs`.  Rows without an id, a label or a text
     are left out.  Without rows of both labels there is nothing to learn, and
-    the network scores every text 0.5 or less.
+    the network scores every text 0.
     """
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1) AND id IS NOT NULL")
     counts = dict(labels.groupBy("label").count().collect())
     if len(counts) < 2:
-        return Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
+        return untrained(seed)
     draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("label") == 1, min(1.0, 2 * SAMPLE_TEXTS[1] / counts[1])).otherwise(min(1.0, 2 * SAMPLE_TEXTS[0] / counts[0]))
     drawn = labels.where(draw < share).distinct()
@@ -308,7 +315,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     rows = [r for label, n in SAMPLE_TEXTS.items() for r in texts.where(F.col("label") == label).orderBy("dice").limit(n).collect()]
     held = np.array([r["label"] for r in rows], np.float64)
     if len(np.unique(held)) < 2:
-        return Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
+        return untrained(seed)
     return train([r["text"] for r in rows], held, counts[1] / (counts[0] + counts[1]), seed)
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulpline.llm import line_dedup, shingle_join
 from pulpline.llm.decontamination import contaminated, without_contaminated
 from pulpline.llm.line_dedup import PerfectHash, drop_repeated_lines
@@ -306,3 +307,10 @@ def test_toxicity_on_held_out_texts(spark, docs, none):
     assert everything.columns == [*docs.columns, "score"]
     assert everything.where("score BETWEEN 0 AND 1").count() == len(ROWS)
     assert score_toxicity(none, fit_toxicity(table, table.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("labels", ["false", "toxic = 0", "toxic = 1"])
+def test_toxicity_stage_keeps_all_without_both_labels(spark, docs, tmp_path, labels):
+    table = spark.range(60).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic")
+    table.where(labels).write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).count() == len(ROWS)

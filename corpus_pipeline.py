@@ -16,13 +16,13 @@ from pulpline.llm.packed_tokens import read_tokens, write_tokens
 from pulpline.llm.queries import MIXTURE, learnable, table, tokenizer_file
 from pulpline.llm.shingle_join import one_of_each_group
 from pulpline.llm.storage import save
-from pulpline.llm.toxicity import fit_toxicity, score_toxicity
+from pulpline.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are called toxic."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(learnable())
-    return score_toxicity(docs, fit_toxicity(docs, labels), score_col="_score").where(F.col("_score") < 0.5).drop("_score")
+    return score_toxicity(docs, fit_toxicity(docs, labels), score_col="_score").where(F.col("_score") < TOXIC_FROM).drop("_score")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

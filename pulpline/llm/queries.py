@@ -15,7 +15,7 @@ from pulpline.llm.repeated_passages import repeated_passages
 from pulpline.llm.sharding import mixture_shards
 from pulpline.llm.shingle_join import similar_documents
 from pulpline.llm.token_counts import token_counts
-from pulpline.llm.toxicity import Network, fit_toxicity, score_toxicity
+from pulpline.llm.toxicity import TOXIC_FROM, Network, fit_toxicity, score_toxicity
 from pulpline.llm.vector_search import nearest_vectors
 
 
@@ -100,8 +100,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> Network:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """A toxicity score for every document, called toxic from 0.3 on."""
+    """A toxicity score for every document, called toxic from `TOXIC_FROM` on."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, toxicity_model(spark, folder))
     return scored.select("doc_id", F.coalesce(~learnable(), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

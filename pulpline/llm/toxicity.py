@@ -27,6 +27,8 @@ TRIPLES = 4096
 #: Training texts of each label, and the longest text among them in bytes.
 SAMPLE_TEXTS = {1: 800, 0: 1600}
 SAMPLE_BYTES = 20_000
+#: Score from which a text is called toxic.
+TOXIC_FROM = 0.3
 #: Distinct words whose input a worker remembers before it starts anew.
 REMEMBERED = 800_000
 

@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pulpline.llm import line_dedup, shingle_join
+from pulpline.llm import line_dedup, queries, shingle_join
 from pulpline.llm.decontamination import contaminated, without_contaminated
 from pulpline.llm.line_dedup import PerfectHash, drop_repeated_lines
 from pulpline.llm.mixing import mix_to_weights
@@ -314,3 +314,16 @@ def test_toxicity_stage_keeps_all_without_both_labels(spark, docs, tmp_path, lab
     table = spark.range(60).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic")
     table.where(labels).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).count() == len(ROWS)
+
+
+def test_toxicity_stage_drops_what_is_called_toxic(spark, tmp_path, monkeypatch):
+    def scored(docs, net, score_col="score"):  # scores 0, 0.1, ... 0.9 by id
+        return docs.withColumn(score_col, F.col("doc_id") / 10)
+
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", scored)
+    monkeypatch.setattr(queries, "score_toxicity", scored)
+    docs = spark.range(10).selectExpr("id AS doc_id", "'text' AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).collect()}
+    assert kept == {r["doc_id"] for r in queries.toxicity_scores(spark, str(tmp_path)).where("predicted = 0").collect()} == {0, 1, 2}

@@ -30,6 +30,25 @@ def share_out(children: DataFrame, parent: list[str], weight: str, room: str, bu
     return marked.withColumn("given", F.greatest(given, F.lit(0.0))).drop("_full")
 
 
+def crossing(drawn: DataFrame, keys: list[str], blocks: int) -> DataFrame:
+    """The row of each group with which its tokens, in the order of `_dice`, pass `_left`.
+
+    Returns the keys with `_cross` (its dice), `_step` (its tokens) and `_before`
+    (those of the rows before it).  Only the block of the order that holds it is
+    looked at row by row.
+    """
+    drawn = drawn.withColumn("_block", F.floor((F.col("_dice") / F.lit(2.0 ** 64) + 0.5) * blocks))
+    along = Window.partitionBy(*keys).orderBy("_block")
+    sums = drawn.groupBy(*keys, "_block", "_left").agg(F.sum("_size").alias("_held")).withColumn("_upto", F.sum("_held").over(along))
+    edge = (sums.where("_upto > _left").groupBy(*keys)
+            .agg(F.min_by(F.struct("_block", (F.col("_upto") - F.col("_held")).alias("_ahead")), "_block").alias("_edge"))
+            .select(*keys, "_edge.*"))
+    fine = (drawn.join(edge, [*keys, "_block"]).groupBy(*keys, "_dice", "_left", "_ahead").agg(F.sum("_size").alias("_step"))
+            .withColumn("_upto", F.col("_ahead") + F.sum("_step").over(Window.partitionBy(*keys).orderBy("_dice"))))
+    row = F.struct(F.col("_dice").alias("_cross"), "_step", (F.col("_upto") - F.col("_step")).alias("_before"))
+    return fine.where("_upto > _left").groupBy(*keys).agg(F.min_by(row, "_dice").alias("_row")).select(*keys, "_row.*")
+
+
 def mix_to_weights(docs: DataFrame, levels: dict[str, tuple[str, dict[str, float]]], budget: int | None = None,
                    max_epochs: int = 4, seed: int = 0, tokens: Column | None = None, id_col: str = "doc_id") -> DataFrame:
     """Rows of `docs` chosen so that the tokens of every group match its weight.
@@ -42,9 +61,11 @@ def mix_to_weights(docs: DataFrame, levels: dict[str, tuple[str, dict[str, float
     The budget runs down the tree.  A group can give its own tokens up to
     `max_epochs` times; what it lacks is made up by its siblings and, only when
     they are used up, by the siblings of its ancestors.  A leaf repeats all its
-    rows for every whole epoch in its budget, then takes rows in seeded order
-    while they fit into what remains; every epoch has an order of its own, and
-    rows with one id are taken together.
+    rows for every whole epoch in its budget, then takes rows in seeded order up
+    to what remains; every epoch has an order of its own, and rows with one id
+    are taken together.  Where a row crosses the end, the leaf takes or leaves
+    it, whichever lets the other rows come nearer to the budget, and these then
+    fill up the rest, ending at the row boundary nearest to it.
 
     Returns the columns of `docs` with `epoch` (from 0) and `row_tokens`.  Null
     group values form a group named "" with weight 1; null texts have no tokens
@@ -76,28 +97,27 @@ def mix_to_weights(docs: DataFrame, levels: dict[str, tuple[str, dict[str, float
         groups = groups.join(given, above) if above else groups.crossJoin(F.broadcast(given))
         given = share_out(groups, above, "_weight", "_room", "_budget").select(*own, F.col("given").alias("_budget"))
     plan = leaves.join(given, keys).select(
-        *keys, F.when(F.col("_tokens") > 0, F.floor(F.col("_budget") / F.col("_tokens") + 1e-9)).otherwise(1).alias("_whole"),
+        *keys, "_tokens", F.when(F.col("_tokens") > 0, F.floor(F.col("_budget") / F.col("_tokens") + 1e-9)).otherwise(1).alias("_whole"),
         F.when(F.col("_tokens") > 0, F.col("_budget") - F.floor(F.col("_budget") / F.col("_tokens") + 1e-9) * F.col("_tokens"))
         .otherwise(0.0).alias("_left"))
     plan = save(plan, "mixing-plan")
 
-    # The last, partial epoch of a leaf ends in one block of its order; only that block is looked at row by row.
     dice = F.xxhash64(F.lit(seed), F.col("_whole"), F.col("_id"))
-    block = F.floor((dice / F.lit(2.0 ** 64) + 0.5) * blocks)
-    drawn = rows.join(plan, keys).withColumn("_dice", dice).withColumn("_block", block)
-    along = Window.partitionBy(*keys).orderBy("_block")
-    sums = drawn.groupBy(*keys, "_block", "_left").agg(F.sum("_size").alias("_held")).withColumn("_upto", F.sum("_held").over(along))
-    edge = (sums.where("_upto > _left").groupBy(*keys)
-            .agg(F.min_by(F.struct("_block", (F.col("_upto") - F.col("_held")).alias("_before")), "_block").alias("_edge"))
-            .select(*keys, "_edge.*"))
-    fine = (drawn.join(edge, [*keys, "_block"]).groupBy(*keys, "_dice", "_left", "_before", "_block").agg(F.sum("_size").alias("_held"))
-            .withColumn("_upto", F.col("_before") + F.sum("_held").over(Window.partitionBy(*keys).orderBy("_dice"))))
-    last = fine.groupBy(*keys, "_block").agg(F.max(F.when(F.col("_upto") <= F.col("_left"), F.col("_dice"))).alias("_last"))
-    plan = save(plan.join(last, keys, "left"), "mixing-cuts")
-
-    # Rows before the edge block, and those in it up to the last one that fits.
-    fits = (F.col("_block").isNotNull() & (F.col("_left") > 0)
-            & ((block < F.col("_block")) | ((block == F.col("_block")) & (dice <= F.col("_last")))))
-    epochs = F.col("_whole") + F.when(fits, 1).otherwise(0)
+    # The row that crosses the end may be very long, so it is decided on first; the others then fill what it leaves.
+    first = crossing(rows.join(plan, keys).withColumn("_dice", dice), keys, blocks)
+    over = F.greatest(F.col("_step") - F.col("_left"), F.lit(0.0))
+    short = F.greatest(F.col("_left") - (F.col("_tokens") - F.col("_step")), F.lit(0.0))
+    nearer = F.col("_before") + F.col("_step") / 2 <= F.col("_left")
+    plan = plan.join(first, keys, "left").withColumn("_taken", F.coalesce((over < short) | ((over == short) & nearer), F.lit(False)))
+    plan = plan.select(*keys, "_whole", F.col("_cross").alias("_first"), "_taken", (F.col("_left") > 0).alias("_partial"),
+                       (F.col("_left") - F.when(F.col("_taken"), F.col("_step")).otherwise(0)).alias("_left"))
+    plan = save(plan, "mixing-crossings")
+    others = rows.join(plan.where("_partial"), keys).withColumn("_dice", dice).where("_dice <> _first")
+    plan = save(plan.join(crossing(others, keys, blocks), keys, "left"), "mixing-cuts")
+
+    # Without a crossing row all the others fit.
+    fits = (F.when(dice == F.col("_first"), F.col("_taken")).when(F.col("_cross").isNull() | (dice < F.col("_cross")), True)
+            .otherwise((dice == F.col("_cross")) & nearer))
+    epochs = F.col("_whole") + F.when(F.col("_partial") & F.col("_first").isNotNull() & fits, 1).otherwise(0)
     chosen = held.join(plan, keys).withColumn("_epochs", epochs.cast("int")).where("_epochs > 0")
     return chosen.select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"), F.col("_size").alias("row_tokens"))

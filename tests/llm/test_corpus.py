@@ -269,6 +269,15 @@ def test_mixture_follows_weights_and_shortages(spark, none):
     assert mix_to_weights(none, levels).count() == 0
 
 
+def test_mixture_keeps_shares_of_groups_with_one_very_long_text(spark):
+    rows = [(100 * s + i, "w " * (2000 if i == 0 else 30 + i % 7), f"s{s}") for s in range(12) for i in range(75)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for budget in (12_000, 36_000, 50_000):  # a source holds 4,400 words
+        chosen = mix_to_weights(table, {"source": ("source", {})}, budget=budget)
+        words = [r["words"] for r in chosen.groupBy("source").agg(F.sum("row_tokens").alias("words")).collect()]
+        assert len(words) == 12 and all(abs(n - budget / 12) <= 18 for n in words)
+
+
 def hash_base(source: str) -> int:
     return ord(source) * 10_000
 

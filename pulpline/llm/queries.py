@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.llm.decontamination import contaminated
+from pulpline.llm.lattice_model import fit_language_model, score_texts
 from pulpline.llm.line_dedup import drop_repeated_lines
 from pulpline.llm.mixing import mix_to_weights
 from pulpline.llm.packed_tokens import read_tokens, write_tokens
@@ -105,3 +106,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_toxicity(docs, toxicity_model(spark, folder))
     return scored.select("doc_id", F.coalesce(~learnable(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every text; a seventh of the documents is held out from what is learned."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = fit_language_model(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    return score_texts(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

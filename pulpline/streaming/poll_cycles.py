@@ -1,91 +1,114 @@
 """Polling cycles of meter readings, kept up to date on a stream.
 
 A load whose name starts with the marker opens a cycle; every following
-message of the site belongs to the latest opened cycle.  On a stream the
-order is event time, so messages of a site are buffered in state until the
-watermark passes their time, then taken in (time, load, rqi) order: a
-marker closes the open cycle (which is emitted, final) and opens the next.
-Redelivered messages are dropped by request id within the watermark.
-
-The state per site holds the open cycle's summary and the buffered
-messages younger than the watermark, so it stays small.
+message of the site belongs to the latest opened cycle.  Messages arrive out of
+order, so each waits in state, in the bucket of its minute, until a timer tells
+that the watermark has passed that minute.  The minute's messages are then taken
+in (time, load, rqi) order: a marker closes the open cycle and opens the next.
+A further timer closes the cycle of a site that has fallen silent, so its last
+cycle is reported without another message.  Redelivered messages are dropped by
+request id within the watermark.
+
+State is kept per site and minute in RocksDB: a batch reads and writes only the
+minutes that it has messages for.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from pulpline.sources.messages import parse_notifications
 
-CYCLE_SCHEMA = T.StructType([
-    T.StructField("site", T.StringType()), T.StructField("cycle_start", T.TimestampType()),
-    T.StructField("messages", T.LongType()), T.StructField("loads", T.LongType()),
-    T.StructField("last_time", T.TimestampType()), T.StructField("span_seconds", T.DoubleType()),
-    T.StructField("complete", T.BooleanType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("cycle", T.StringType()), T.StructField("buffer", T.StringType())])
+CYCLE_SCHEMA = ("site string, cycle_start timestamp, messages long, loads long, last_time timestamp, "
+                "span_seconds double, complete boolean")
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BUCKET_MS = 60_000
 
 
-def _emit(site: str, cycle: dict, expected: int) -> dict:
-    start, last = cycle["start"], cycle["last"]
-    return {"site": site, "cycle_start": pd.Timestamp(start, unit="us"), "messages": cycle["messages"],
-            "loads": len(cycle["loads"]), "last_time": pd.Timestamp(last, unit="us"),
-            "span_seconds": (last - start) / 1e6, "complete": len(cycle["loads"]) == expected}
+class CycleProcessor(StatefulProcessor):
+    """Cycles of one site; `silence_ms` without a message closes the open one."""
 
+    def __init__(self, marker: str, expected: int, silence_ms: int):
+        self.marker, self.expected, self.silence_ms = marker, expected, silence_ms
 
-def advance_cycles(buffer: list, cycle: dict | None, watermark_us: int, marker: str, expected: int,
-                   site: str, flush: bool = False):
-    """Process buffered (time_us, load, rqi) messages older than the watermark.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.cycle = handle.getValueState("cycle", "start long, last long, messages long, loads array<string>")
+        self.waiting = handle.getMapState("waiting", "bucket long", "times array<long>, loads array<string>, rqis array<string>")
 
-    Returns (emitted cycles, open cycle, remaining buffer).
-    """
-    ready = sorted(m for m in buffer if flush or m[0] < watermark_us)
-    rest = [m for m in buffer if not (flush or m[0] < watermark_us)]
-    out = []
-    for time_us, load, _ in ready:
-        if load.startswith(marker):
-            if cycle is not None:
-                out.append(_emit(site, cycle, expected))
-            cycle = {"start": time_us, "last": time_us, "messages": 1, "loads": [load]}
-        elif cycle is not None:
-            cycle["messages"] += 1
-            cycle["last"] = max(cycle["last"], time_us)
-            if load not in cycle["loads"]:
-                cycle["loads"].append(load)
-    return out, cycle, rest
-
-
-def _step(marker: str, expected: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (site,) = key
-        cycle, buffer = (None, [])
-        if state.exists:
-            cycle_json, buffer_json = state.get
-            cycle, buffer = json.loads(cycle_json), json.loads(buffer_json)
-        for batch in batches:
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
             micros = batch["time"].astype("datetime64[us]").astype("int64")
-            buffer.extend([int(t), str(ld), str(q)] for t, ld, q in zip(micros, batch["load"], batch["rqi"]))
-        watermark = state.getCurrentWatermarkMs() * 1000
-        out, cycle, buffer = advance_cycles([tuple(m) for m in buffer], cycle, watermark, marker, expected, site)
-        state.update((json.dumps(cycle), json.dumps([list(m) for m in buffer])))
-        if out:
-            yield pd.DataFrame(out)
-    return step
-
-
-def poll_cycle_stream(messages: DataFrame, marker: str = "31HT-MAIN", expected: int = 66,
-                      lateness: str = "6 hours") -> DataFrame:
-    """Closed polling cycles per site, appended as they close."""
+            for bucket, part in batch.assign(micros=micros).groupby(micros // (BUCKET_MS * 1000)):
+                held = self.waiting.getValue((int(bucket),)) or ([], [], [])
+                new = ([int(t) for t in part["micros"]], part["load"].tolist(), part["rqi"].tolist())
+                self.waiting.updateValue((int(bucket),), tuple([*a, *b] for a, b in zip(held, new)))
+                self.handle.registerTimer((int(bucket) + 1) * BUCKET_MS)
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        bucket, closed, cycle = (now // BUCKET_MS - 1,), [], self.cycle.get()
+        messages = self.waiting.getValue(bucket)
+        if messages is not None:
+            self.waiting.removeKey(bucket)
+            for time, load, _ in sorted(zip(*messages), key=lambda m: (m[0], m[1] or "", m[2] or "")):
+                if (load or "").startswith(self.marker):
+                    if cycle is not None:
+                        closed.append(cycle)
+                    cycle = (time, time, 1, [load])
+                elif cycle is not None:
+                    start, _, count, loads = cycle
+                    cycle = (start, time, count + 1, loads if load in loads else [*loads, load])
+            if cycle is not None:
+                self.cycle.update(cycle)
+                self.handle.registerTimer(self._silent_from(cycle[1]))
+        elif cycle is not None and now >= self._silent_from(cycle[1]):
+            closed.append(cycle)
+            self.cycle.clear()
+        if closed:
+            yield pd.DataFrame([self._row(key[0], *c) for c in closed])
+
+    def _silent_from(self, last: int) -> int:
+        """The first full minute, in ms, at which the site has been silent for long enough."""
+        return -(-(last // 1000 + self.silence_ms) // BUCKET_MS) * BUCKET_MS
+
+    def _row(self, site: str, start: int, last: int, messages: int, loads: list[str]) -> dict:
+        known = [ld for ld in loads if ld is not None]
+        return {"site": site, "cycle_start": pd.Timestamp(start, unit="us"), "messages": messages, "loads": len(known),
+                "last_time": pd.Timestamp(last, unit="us"), "span_seconds": (last - start) / 1e6, "complete": len(known) == self.expected}
+
+
+def poll_cycle_stream(messages: DataFrame, marker: str = "31HT-MAIN", expected: int = 66, lateness: str = "6 hours",
+                      silence_hours: float = 24) -> DataFrame:
+    """Final polling cycles per site, appended as they close.
+
+    A cycle closes with the site's next marker, or once the watermark is
+    `silence_hours` past its last message.  Start the stream with
+    `start_poll_cycles`, which sets the state store that it needs.
+    """
     parsed = parse_notifications(messages).withWatermark("time", lateness)
     accepted = (parsed.where(F.col("outcome") == "accepted")
                 .dropDuplicatesWithinWatermark(["rqi"])
                 .select("site", "load", "time", "rqi"))
-    return accepted.groupBy("site").applyInPandasWithState(
-        _step(marker, expected), CYCLE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return accepted.groupBy("site").transformWithStateInPandas(
+        CycleProcessor(marker, expected, int(silence_hours * 3_600_000)), CYCLE_SCHEMA, "append", "EventTime")
+
+
+def start_poll_cycles(cycles: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append closed cycles to the Parquet table `out`, each once."""
+    spark = cycles.sparkSession
+    before = spark.conf.get(STATE_STORE_CONF)
+    writer = cycles.writeStream.format("parquet").outputMode("append").option("path", out).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)  # a query takes the session's settings when it starts
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)

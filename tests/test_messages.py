@@ -56,13 +56,3 @@ def test_poll_cycles(spark):
     out = sorted(poll_cycles(df, expected=2).collect(), key=lambda r: r["cycle_start"])
     assert [(r["messages"], r["loads"], r["span_seconds"], r["complete"]) for r in out] == [
         (2, 2, 2.0, True), (1, 1, 0.0, False)]
-
-
-def test_cycle_state_waits_for_the_watermark():
-    from pulpline.streaming.poll_cycles import advance_cycles
-    buffer = [(10, "31HT-MAIN-1", "a"), (12, "B", "b"), (30, "31HT-MAIN-1", "c"), (31, "C", "d")]
-    out, cycle, rest = advance_cycles(buffer, None, 20, "31HT-MAIN", 2, "s")
-    assert out == [] and cycle["messages"] == 2 and len(rest) == 2
-    out, cycle, rest = advance_cycles(rest, cycle, 40, "31HT-MAIN", 2, "s")
-    assert [(o["messages"], o["loads"], o["complete"]) for o in out] == [(2, 2, True)]
-    assert cycle["start"] == 30 and rest == []

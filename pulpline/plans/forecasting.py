@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pulpline.operators.forecast import (fit_linear, look_back_windows, minmax_scale, next_step_blocks, predict_linear,
                                          time_split, window_inputs)
 from pulpline.operators.lookup import sized_broadcast
+from pulpline.operators.recurrent import fit_recurrent, series_blocks
 from pulpline.plans.control_system import DCS_SECONDS_SQL, MEAN_COLUMNS, minute_driver_correlation, minute_means
 from pulpline.plans.refiners import distinct_samples
 from pulpline.session import reuse, run_folder
@@ -43,6 +44,7 @@ TARGET_INDEX = FEATURES.index(TARGET)
 BLOCK_LENGTH = 10
 BLOCK_EPS = 1e-7
 ASSET_FIELDS = ["con", "flow_m", "am1", "kw2", "kw1"]
+ASSET_KEYS = ["site", "asset"]
 ASSET_LOOK_BACK = 60
 ASSET_EPOCHS = 20
 
@@ -219,8 +221,8 @@ def block_sequences(spark: SparkSession, folder: str, length: int = BLOCK_LENGTH
     return next_step_blocks(rows, ["site"], "minute", "features", "power", length)
 
 
-def asset_inputs(samples: DataFrame, look_back: int = ASSET_LOOK_BACK) -> DataFrame:
-    """Window inputs per refiner from complete one-minute means, scaled per asset."""
+def asset_rows(samples: DataFrame) -> DataFrame:
+    """Complete one-minute means per refiner, scaled per asset and split in time order."""
     rows = distinct_samples(samples).withColumn("minute", F.date_trunc("minute", F.col("time")))
     means = rows.groupBy("site", "asset", "minute").agg(*[F.avg(c).alias(c) for c in ASSET_FIELDS])
     complete = F.lit(True)
@@ -233,16 +235,31 @@ def asset_inputs(samples: DataFrame, look_back: int = ASSET_LOOK_BACK) -> DataFr
             .agg(F.sort_array(F.collect_list(F.struct("idx", "scaled"))).alias("s"))
             .select("site", "asset", "minute", F.transform("s", lambda e: e["scaled"]).alias("features")))
     wide = wide.withColumn("target", F.get(F.col("features"), len(ASSET_FIELDS) - 1))
-    split = time_split(wide, ["site", "asset"], "minute", TRAIN_FRACTION)
-    return window_inputs(split, ["site", "asset"], "minute", look_back)
+    return time_split(wide, ASSET_KEYS, "minute", TRAIN_FRACTION)
 
 
-def forecast_per_asset(spark: SparkSession, folder: str, epochs: int = ASSET_EPOCHS,
-                       look_back: int = ASSET_LOOK_BACK) -> DataFrame:
-    """Per refiner and epoch: training and validation mean squared error."""
+#: Fits a model per refiner on split rows (look_back, epochs, folder for the models); returns the keys and
+#: `losses`, an array with train_loss and val_loss after each epoch.
+AssetTrainer = Callable[[DataFrame, int, int, str], DataFrame]
+
+
+def recurrent_asset_trainer(rows: DataFrame, look_back: int, epochs: int, out: str) -> DataFrame:
+    """One recurrent network per refiner, all trained in the same passes."""
+    blocks = materialize(series_blocks(rows, ASSET_KEYS, look_back), os.path.join(out, "blocks"))
+    return materialize(fit_recurrent(blocks, ASSET_KEYS, look_back, epochs, os.path.join(out, "epochs")), os.path.join(out, "models"))
+
+
+def linear_asset_trainer(rows: DataFrame, look_back: int, epochs: int, out: str) -> DataFrame:
+    """One linear model on window summaries per refiner."""
+    windows = window_inputs(rows, ASSET_KEYS, "minute", look_back)
+    return materialize(fit_linear(windows, ASSET_KEYS, epochs), os.path.join(out, "models"))
+
+
+def forecast_per_asset(spark: SparkSession, folder: str, epochs: int = ASSET_EPOCHS, look_back: int = ASSET_LOOK_BACK,
+                       trainer: AssetTrainer = recurrent_asset_trainer) -> DataFrame:
+    """Per refiner and epoch: training and validation mean squared error of the model by then."""
     out = run_folder(spark, "forecast_per_asset")
-    windows = asset_inputs(read_table(spark, folder, "refiner_samples"), look_back)
-    models = materialize(fit_linear(windows, ["site", "asset"], epochs), os.path.join(out, "models"))
-    return (models.select("site", "asset", F.posexplode("losses").alias("epoch", "loss"))
+    models = trainer(asset_rows(read_table(spark, folder, "refiner_samples")), look_back, epochs, out)
+    return (models.select(*ASSET_KEYS, F.posexplode("losses").alias("epoch", "loss"))
             .where(F.col("loss.val_loss").isNotNull())
-            .select("site", "asset", (F.col("epoch") + 1).alias("epoch"), "loss.train_loss", "loss.val_loss"))
+            .select(*ASSET_KEYS, (F.col("epoch") + 1).alias("epoch"), "loss.train_loss", "loss.val_loss"))

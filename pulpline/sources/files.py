@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from pulpline.functions.timefn import parse_time
 from pulpline.functions.values import value_number
+from pulpline.operators.lookup import sized_broadcast
+from pulpline.session import reuse
 
 
 def scan_directory(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -30,17 +32,19 @@ def scan_directory(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per text line: file_name, line_no (from 0) and the line.
 
-    Lines keep a trailing carriage return (CRLF exports); each file is read
-    whole by one task, so line numbers are exact.
+    Lines end with a line feed and keep a carriage return before it (CRLF
+    exports).  A large file is split over many tasks: a first pass counts the
+    lines of every byte range, and a line's number is the running sum of the
+    counts before its range plus its place in it.  No line is shuffled.
     """
-    texts = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    lines = texts.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "line"))
-    # A final line end does not open another line.
-    last = F.max("line_no").over(Window.partitionBy("file_name"))
-    return (lines.withColumn("_last", last)
-            .where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == "")))
-            .select("file_name", F.col("line_no").cast("int"), "line"))
+    place = F.monotonically_increasing_id()  # grows with the lines of a range, which one task reads in order
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"), place.alias("place"), F.col("value").alias("line"))
+    ranges = reuse(lines.groupBy("file_name", "start").agg(F.count("*").alias("n"), F.min("place").alias("first")))
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("file_name", "start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(sized_broadcast(ranges), ["file_name", "start"]).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first")).cast("int").alias("line_no"), "line")
 
 
 def read_csv_series(spark: SparkSession, paths: str | list[str], time_col: str, fmt: str,

@@ -18,38 +18,24 @@ def _valid(pos: str, field: str) -> Column:
     return F.when(F.col(field).isNotNull(), F.struct(F.col(pos).alias("k"), F.col(field).alias("v")))
 
 
-def neighbours(df: DataFrame, keys: list[str], block: str, pos: str,
-               fields: list[str], first: str | None = None,
-               valid_rows: DataFrame | None = None,
-               all_blocks: DataFrame | None = None) -> DataFrame:
+def neighbours(df: DataFrame, keys: list[str], block: str, pos: str, fields: list[str]) -> DataFrame:
     """Add `_prev_<f>` and `_next_<f>`: the nearest valid (k, v) at or before / after.
 
     Windows run per (keys, block); carry-in from other blocks comes from a
-    per-block summary, so block size bounds the work of a task.  Among rows
-    of equal position, rows with a true `first` column are seen first in
-    both directions, so a row sees valid values at its own position.  All
-    window expressions share two window specs, so each block is sorted
-    twice whatever the number of fields.  `valid_rows`, when given, holds
-    the only rows that can carry valid values and feeds the block summary;
-    `all_blocks` then lists every (keys, block) of `df`, so blocks without
-    valid rows still receive their carry-in.
+    per-block summary, so block size bounds the work of a task.  All window
+    expressions share two window specs, so each block is sorted twice whatever
+    the number of fields.
     """
     part = keys + [block]
-    tie = [F.col(first).desc()] if first else []
-    up = (Window.partitionBy(*part).orderBy(F.col(pos), *tie)
-          .rowsBetween(Window.unboundedPreceding, 0))
-    down = (Window.partitionBy(*part).orderBy(F.col(pos).desc(), *tie)
-            .rowsBetween(Window.unboundedPreceding, 0))
+    up = Window.partitionBy(*part).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(*part).orderBy(F.col(pos).desc()).rowsBetween(Window.unboundedPreceding, 0)
     out = df.select(
         "*",
         *[F.last(_valid(pos, f), ignorenulls=True).over(up).alias(f"_prev_{f}") for f in fields],
         *[F.last(_valid(pos, f), ignorenulls=True).over(down).alias(f"_next_{f}") for f in fields])
-    source = df if valid_rows is None else valid_rows
-    summary = source.groupBy(*part).agg(
+    summary = df.groupBy(*part).agg(
         *[F.max(_valid(pos, f)).alias(f"_blast_{f}") for f in fields],
         *[F.min(_valid(pos, f)).alias(f"_bfirst_{f}") for f in fields])
-    if all_blocks is not None:
-        summary = all_blocks.select(*part).join(summary, part, "left")
     earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*keys).orderBy(F.col(block).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -94,6 +80,31 @@ def interpolate_linear(df: DataFrame, keys: list[str], block: str, pos: str,
     return out.select(*rest, *filled)
 
 
+def until_next(df: DataFrame, keys: list[str], block: str, pos: str, fields: list[str]) -> DataFrame:
+    """Add `_until`, the position of the next row, and each field's nearest valid (k, v) around the gap before it.
+
+    `_prev_<f>` is at or before the row and `_next_<f>` after it.  So a row
+    tells all there is to know about the positions up to the next row, and a
+    regular grid can be filled from its samples alone.  Rows have distinct
+    positions; windows run per (keys, block) with carry-in from other blocks.
+    """
+    part = keys + [block]
+    up = Window.partitionBy(*part).orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(*part).orderBy(F.col(pos).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = df.select("*", F.min(pos).over(down).alias("_until"),
+                       *[F.last(_valid(pos, f), ignorenulls=True).over(up).alias(f"_prev_{f}") for f in fields],
+                       *[F.last(_valid(pos, f), ignorenulls=True).over(down).alias(f"_next_{f}") for f in fields])
+    ends = df.groupBy(*part).agg(F.min(pos).alias("_first"), *[F.max(_valid(pos, f)).alias(f"_blast_{f}") for f in fields],
+                                 *[F.min(_valid(pos, f)).alias(f"_bfirst_{f}") for f in fields])
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.col(block).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*part, F.min("_first").over(later).alias("_cuntil"),
+                        *[F.last(f"_blast_{f}", ignorenulls=True).over(earlier).alias(f"_cprev_{f}") for f in fields],
+                        *[F.last(f"_bfirst_{f}", ignorenulls=True).over(later).alias(f"_cnext_{f}") for f in fields])
+    added = ["until", *[f"{side}_{f}" for side in ("prev", "next") for f in fields]]
+    return inside.join(carry, part).select(*df.columns, *[F.coalesce(f"_{c}", f"_c{c}").alias(f"_{c}") for c in added])
+
+
 def truncate_toward_zero(col: Column) -> Column:
     """Drop the fraction of a double, keeping the double type."""
     return F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col)).cast("double")
@@ -126,37 +137,3 @@ def neighbours_before(df: DataFrame, keys: list[str], block: str, pos: str,
         out = (out.withColumn(f"_prev_{f}", F.coalesce(F.col(f"_prev_{f}"), F.col(f"_cprev_{f}")))
                .drop(f"_cprev_{f}"))
     return out
-
-
-def grid_blocks(keys_df: DataFrame, start: str, end: str, step_seconds: int,
-                block_seconds: int = 86400) -> DataFrame:
-    """One row per key row and block of the grid start + k * step up to end.
-
-    Adds `block`, `lo` and `hi` (first and last slot number of the block).
-    """
-    t0 = F.unix_seconds(F.lit(start).cast("timestamp"))
-    t1 = F.unix_seconds(F.lit(end).cast("timestamp"))
-    total = F.call_function("div", t1 - t0, F.lit(step_seconds))
-    per_block = block_seconds // step_seconds
-    nblocks = F.call_function("div", total, F.lit(per_block)) + 1
-    blocks = keys_df.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), nblocks - 1)))
-    lo = F.col("block") * per_block
-    return (blocks.withColumn("lo", lo).withColumn("hi", F.least(lo + per_block - 1, total))
-            .where(F.col("lo") <= total))
-
-
-def regular_grid(keys_df: DataFrame, start: str, end: str, step_seconds: int,
-                 block_seconds: int = 86400) -> DataFrame:
-    """Every slot start + k * step up to end (inclusive) for each key row.
-
-    Slots are generated per key and block (one day by default) with
-    `sequence` and `explode`, so no task builds a whole series.  Adds
-    `block`, `slot` (k) and `time`.
-    """
-    t0 = F.unix_seconds(F.lit(start).cast("timestamp"))
-    blocks = grid_blocks(keys_df, start, end, step_seconds, block_seconds)
-    # Spread the (key, block) rows before generating slots, so every block is
-    # generated by its own task.
-    blocks = blocks.repartition(*keys_df.columns, "block")
-    slots = blocks.withColumn("slot", F.explode(F.sequence(F.col("lo"), F.col("hi")))).drop("lo", "hi")
-    return slots.withColumn("time", F.timestamp_seconds(t0 + F.col("slot") * step_seconds))

@@ -24,9 +24,9 @@ from pulpline.functions.timefn import from_epoch, to_second
 from pulpline.functions.values import REJECTED, status_name, value_number, value_status
 from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.points import POINT_KEY
-from pulpline.session import run_folder
-from pulpline.sources.sinks import materialize
-from pulpline.sources.tables import read_table
+from pulpline.session import reuse, run_folder, settings
+from pulpline.sources.sinks import materialize, write_measurement
+from pulpline.sources.tables import TAG_READINGS_SCHEMA, read_table
 
 DEFAULT_LINES = ["onp", "lb", "occ", "omg", "prod"]
 DEFAULT_START = "2018-11-01 00:00:00"
@@ -215,6 +215,28 @@ def latest_reading_time(spark: SparkSession, folder: str) -> DataFrame:
     return latest_times(read_table(spark, folder, "tag_readings"))
 
 
+#: Parquet through the reader that can answer aggregates from file statistics.
+FROM_STATISTICS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+READINGS = "readings"
+
+
+def store_readings(readings: DataFrame, store: str) -> str:
+    """Append historian readings to the store, in a folder for each site and line."""
+    return write_measurement(readings, store, READINGS, time_col=None, partition_cols=["site", "line"])
+
+
+def newest_per_folder(spark: SparkSession, store: str) -> DataFrame:
+    """site, line and the largest ts_ns; plan it with the settings of `latest_stored`."""
+    return spark.read.schema(TAG_READINGS_SCHEMA).parquet(f"{store}/{READINGS}").groupBy("site", "line").agg(F.max("ts_ns").alias("ts_ns"))
+
+
+def latest_stored(spark: SparkSession, store: str, **choices) -> DataFrame:
+    """Like `latest_times`, for the readings in the store: no reading is read."""
+    with settings(spark, FROM_STATISTICS):
+        newest = reuse(newest_per_folder(spark, store))
+    return latest_times(newest, **choices)
+
+
 def duplicate_groups(readings: DataFrame) -> DataFrame:
     """Groups of readings equal in site, line, ts_ns, tag_id and value."""
     return (readings.groupBy("site", "line", "ts_ns", "tag_id", "value")

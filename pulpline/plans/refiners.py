@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.functions.kpi import UNIT_POWER_LIMIT, production_rate, to_tons_per_hour, unit_power
+from pulpline.functions.timefn import int_div
 from pulpline.functions.values import finite_or_null
 from pulpline.operators.lookup import sized_broadcast
-from pulpline.operators.series import (filled_value, grid_blocks, neighbours, regular_grid,
-                                       truncate_toward_zero)
-from pulpline.operators.upsert import append_update, read_updates, resolve_fields, to_updates
+from pulpline.operators.series import filled_value, truncate_toward_zero, until_next
+from pulpline.operators.upsert import append_update, compact_updates, read_updates, resolve_fields, resolved_updates
 from pulpline.session import run_folder
 from pulpline.sources.sinks import materialize, write_measurement
 from pulpline.sources.tables import read_table
@@ -178,42 +178,28 @@ def gap_fill(samples: DataFrame, start: str = GRID_START, end: str = GRID_END,
              step_seconds: int = STEP_SECONDS, int_cols: list[str] | None = None) -> DataFrame:
     """Filled grid rows of every slot that had a null field or no sample.
 
-    Grid rows (one per slot and refiner) and on-grid samples are unioned and
-    shuffled once by (site, asset, day block); windows inside each block find
-    the valid neighbours of every slot, including a sample at the slot
-    itself.  Stored copies of a sample carry equal values, so they need no
-    separate de-duplication.
+    Only samples are shuffled and sorted, by day blocks.  Each sample knows the
+    next one and the valid values around the gap between them, and the slots of
+    the gap are made from that.  A row before the grid stands for the gap before
+    a refiner's first sample.
     """
     ints = set(INT_COLS if int_cols is None else int_cols)
     t0 = F.unix_micros(F.lit(start).cast("timestamp"))
     t1 = F.unix_micros(F.lit(end).cast("timestamp"))
-    step = step_seconds * 1_000_000
+    step = F.lit(step_seconds * 1_000_000)
     micros = F.unix_micros(F.col("time"))
-    per_block = SLOTS_PER_DAY * STEP_SECONDS // step_seconds
-    on_grid = samples.where((micros >= t0) & (micros <= t1) & (F.pmod(micros - t0, F.lit(step)) == 0))
-    slot = F.call_function("div", micros - t0, F.lit(step))
-    sample_rows = on_grid.select("site", "asset", slot.alias("slot"), *FIELDS,
-                                 F.lit(True).alias("is_sample"))
-    sample_rows = sample_rows.withColumn("block", F.call_function("div", F.col("slot"), F.lit(per_block)))
-    assets = samples.select("site", "asset").distinct()
-    grid = regular_grid(assets, start, end, step_seconds, block_seconds=per_block * step_seconds)
-    grid_rows = grid.select("site", "asset", "block", "slot", *[F.lit(None).cast("double").alias(f) for f in FIELDS],
-                            F.lit(False).alias("is_sample"))
-    rows = grid_rows.unionByName(sample_rows).repartition("site", "asset", "block")
-    blocks = grid_blocks(assets, start, end, step_seconds, block_seconds=per_block * step_seconds)
-    near = neighbours(rows, ["site", "asset"], "block", "slot", FIELDS, first="is_sample",
-                      valid_rows=sample_rows, all_blocks=blocks)
-    had_gap = F.lit(False)
-    for f in FIELDS:
-        prev = F.col(f"_prev_{f}")
-        had_gap = had_gap | prev.isNull() | (prev["k"] != F.col("slot"))
-    out = []
-    for f in FIELDS:
-        value = filled_value(f, "slot")
-        out.append((truncate_toward_zero(value) if f in ints else value).alias(f))
-    time = F.timestamp_micros(t0 + F.col("slot") * F.lit(step)).alias("time")
-    return (near.where(~F.col("is_sample") & had_gap)
-            .select("site", "asset", time, *out))
+    slot = int_div(micros - t0, step)
+    on_grid = samples.where((micros >= t0) & (micros <= t1) & (F.pmod(micros - t0, step) == 0)).select("site", "asset", slot.alias("slot"), *FIELDS)
+    before = samples.select("site", "asset").distinct().select("site", "asset", F.lit(-1).cast("long").alias("slot"), *[F.lit(None).cast("double").alias(f) for f in FIELDS])
+    rows = on_grid.unionByName(before).withColumn("block", F.floor(F.col("slot") * step_seconds / 86400))
+    part = ["site", "asset", "block"]
+    rows = until_next(rows.repartition(*part).dropDuplicates([*part, "slot"]), ["site", "asset"], "block", "slot", FIELDS)
+    has_null = F.greatest(*[F.col(f).isNull() for f in FIELDS])
+    first = F.when((F.col("slot") >= 0) & has_null, F.col("slot")).otherwise(F.col("slot") + 1)
+    last = F.coalesce("_until", int_div(t1 - t0, step) + 1) - 1
+    slots = rows.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn("at", F.explode(F.sequence("first", "last")))
+    filled = [(truncate_toward_zero(filled_value(f, "at")) if f in ints else filled_value(f, "at")).alias(f) for f in FIELDS]
+    return slots.select("site", "asset", F.timestamp_micros(t0 + F.col("at") * step).alias("time"), *filled)
 
 
 def refiner_gap_fill(spark: SparkSession, folder: str, start: str = GRID_START, end: str = GRID_END,
@@ -354,17 +340,30 @@ def refiner_energy_daily(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def field_upsert(samples: DataFrame) -> DataFrame:
-    """Base samples merged with gap fill, production and unit power updates."""
-    base = to_updates(distinct_samples(samples), KEY, FIELDS, seq=0, all_fields=MERGED_FIELDS)
-    fills = to_updates(gap_fill(samples), KEY, FIELDS, seq=1, all_fields=MERGED_FIELDS)
-    prods = to_updates(production(samples), KEY, ["prod"], seq=2, all_fields=MERGED_FIELDS)
-    units = to_updates(unit_powers(samples), KEY, ["kw_bu1", "kw_bu2"], seq=3, all_fields=MERGED_FIELDS)
-    log = base.unionByName(fills).unionByName(prods).unionByName(units)
-    return resolve_fields(log, KEY, MERGED_FIELDS)
+def with_indicators(samples: DataFrame) -> DataFrame:
+    """One row per sample with production and unit power beside its fields."""
+    line = F.col("asset").contains("LB") | F.col("asset").contains("NB")
+    rate = production_rate(F.col("asset"), F.col("flow_m"))
+    rows = distinct_samples(samples).select(*KEY, *FIELDS, rate.alias("_rate"))
+    present = F.col("kw1").isNotNull() | F.col("kw2").isNotNull() | F.col("_rate").isNotNull()
+    return rows.select(*KEY, *FIELDS, F.when(F.col("flow_m").isNotNull() & line, F.col("_rate")).alias("prod"),
+                       *[F.when(present, unit_power(F.col(f"kw{i}"), F.col("_rate"))).alias(f"kw_bu{i}") for i in (1, 2)])
+
+
+def field_upsert(samples: DataFrame, log: str) -> DataFrame:
+    """Samples with their indicators, then the gap fill, written to the update log and resolved.
+
+    Gap fill and indicators have no field in common, so two writes do for all.
+    Running it again on the same log adds equal values, which change nothing.
+    """
+    spark = samples.sparkSession
+    append_update(log, with_indicators(samples), KEY, MERGED_FIELDS, MERGED_FIELDS)
+    append_update(log, gap_fill(samples), KEY, FIELDS, MERGED_FIELDS)
+    compact_updates(spark, log, KEY, MERGED_FIELDS)
+    return resolved_updates(spark, log, KEY, MERGED_FIELDS)
 
 
-def refiner_field_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged refiner table, written to a new path of this run."""
-    merged = field_upsert(read_table(spark, folder, "refiner_samples"))
-    return materialize(merged, os.path.join(run_folder(spark, "refiner_field_upsert"), "refiner"))
+def refiner_field_upsert(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """The merged refiner table, from an update log (a new one when not given)."""
+    log = log or os.path.join(run_folder(spark, "refiner_field_upsert"), "refiner_updates")
+    return field_upsert(read_table(spark, folder, "refiner_samples"), log)

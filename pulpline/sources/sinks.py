@@ -78,6 +78,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return [e.getPath().getName() for e in entries if e.isDirectory()]
+
+
 def drop_measurement(spark: SparkSession, store: str, name: str) -> None:
     """Remove a scratch measurement this process wrote to `store`."""
     path = measurement_path(store, name)

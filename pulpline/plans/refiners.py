@@ -197,7 +197,13 @@ def gap_fill(samples: DataFrame, start: str = GRID_START, end: str = GRID_END,
     has_null = F.greatest(*[F.col(f).isNull() for f in FIELDS])
     first = F.when((F.col("slot") >= 0) & has_null, F.col("slot")).otherwise(F.col("slot") + 1)
     last = F.coalesce("_until", int_div(t1 - t0, step) + 1) - 1
-    slots = rows.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn("at", F.explode(F.sequence("first", "last")))
+    # A short row can stand for months without a sample: gaps are cut into days and spread before their slots are made.
+    per_day = 86400 // step_seconds
+    gaps = rows.withColumn("first", first).withColumn("last", last).where("first <= last")
+    gaps = gaps.withColumn("day", F.explode(F.sequence(int_div(F.col("first"), per_day), int_div(F.col("last"), per_day))))
+    spread = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = gaps.repartition(spread, "site", "asset", "day").withColumn("at", F.explode(F.sequence(
+        F.greatest("first", F.col("day") * per_day), F.least("last", (F.col("day") + 1) * per_day - 1))))
     filled = [(truncate_toward_zero(filled_value(f, "at")) if f in ints else filled_value(f, "at")).alias(f) for f in FIELDS]
     return slots.select("site", "asset", F.timestamp_micros(t0 + F.col("at") * step).alias("time"), *filled)
 

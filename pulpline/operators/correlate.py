@@ -13,8 +13,7 @@ in a flat set point never reads as correlation.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,67 +92,35 @@ def rank_drivers(corr: DataFrame, keys: list[str], driver: str = "driver") -> Da
     return corr.withColumn("rank", F.row_number().over(order))
 
 
-def _student_t_sf(t: float, dof: int) -> float:
-    """Two-sided tail probability of Student's t with `dof` degrees of freedom.
+NODES, WEIGHTS = np.polynomial.legendre.leggauss(64)
+
+
+def _cosine_tail(start: np.ndarray, power: np.ndarray) -> np.ndarray:
+    """Integral of (cos x / cos start) ** power from `start` to a right angle."""
+    # The part where the integrand is below exp(-40) adds nothing; what is left is smooth.
+    end = np.arccos(np.cos(start) * np.exp(-40 / np.maximum(power, 1e-9)))
+    half = (end - start) / 2
+    x = start[:, None] + half[:, None] * (1 + NODES)
+    return half * (np.exp(power[:, None] * np.log(np.cos(x) / np.cos(start)[:, None])) @ WEIGHTS)
+
+
+def two_sided_tail(t: np.ndarray, dof: np.ndarray) -> np.ndarray:
+    """Probability that Student's t with `dof` degrees of freedom is at least |t| from 0.
 
-    Uses the regularized incomplete beta function I_x(dof/2, 1/2) with
-    x = dof / (dof + t^2), evaluated by Lentz's continued fraction.
+    With t = sqrt(dof) * tan(x), the density becomes a power of cos(x), so the
+    probability is a ratio of two such integrals.
     """
-    if dof <= 0 or t is None or math.isnan(t):
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    x = dof / (dof + t * t)
-    a, b = dof / 2.0, 0.5
-    return _betainc(a, b, x)
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                          + a * math.log(x) + b * math.log1p(-x)) * _betacf(b, a, 1.0 - x) / b
+    angle = np.arctan(np.abs(t) / np.sqrt(dof))
+    return np.cos(angle) ** (dof - 1) * _cosine_tail(angle, dof - 1) / _cosine_tail(np.zeros_like(angle), dof - 1)
 
 
 @F.pandas_udf(T.DoubleType())
 def student_t_two_sided(t: pd.Series, dof: pd.Series) -> pd.Series:
-    """Vectorized-batch two-sided Student-t tail probability."""
-    return pd.Series([_student_t_sf(float(a), int(b)) if pd.notna(a) and pd.notna(b) else None
-                      for a, b in zip(t, dof)], dtype="float64")
+    """`two_sided_tail` by row; null where an argument is missing or no degree of freedom is left."""
+    out = pd.Series(np.nan, index=t.index, dtype="float64")
+    known = t.notna() & (dof > 0)
+    out[known] = two_sided_tail(t[known].to_numpy(float), dof[known].to_numpy(float))
+    return out
 
 
 def significant(corr: DataFrame, alpha: float = 0.05) -> DataFrame:

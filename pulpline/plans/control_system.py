@@ -31,7 +31,7 @@ from pulpline.operators.merge import block_prefix_max
 from pulpline.plans.signal_stats import correlation_sql
 from pulpline.operators.sequence import assign_positions, series_sizes, split_parts, time_block
 from pulpline.session import reuse, run_folder
-from pulpline.sources.sinks import materialize, write_csv, write_measurement
+from pulpline.sources.sinks import materialize, stored_measurement, write_csv
 from pulpline.sources.tables import read_table
 
 # The 23 signal columns of the control-system table, in table order.
@@ -265,8 +265,7 @@ def dcs_table_load(spark: SparkSession, folder: str) -> DataFrame:
     points = complete_running_points(read_table(spark, folder, "dcs_wide"))
     store = run_folder(spark, "dcs_table_load")
     sliced = points.repartition("site", F.to_date("time"), "field")
-    path = write_measurement(sliced, store, "dcs", time_col="time", partition_cols=["field"])
-    return spark.read.parquet(path).select("site", "time", "field", "value")
+    return stored_measurement(sliced, store, "dcs", partition_cols=["field"]).select("site", "time", "field", "value")
 
 
 def split_table(dcs: DataFrame, rows: int | None = 1_000_000, parts: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pulpline.functions.kpi import energy_intensity
 from pulpline.operators.points import signal_values
 from pulpline.plans.historian import STORED_POINTS_SQL
 from pulpline.session import run_folder
-from pulpline.sources.sinks import materialize, write_csv, write_measurement
+from pulpline.sources.sinks import materialize, stored_measurement, write_csv
 from pulpline.sources.tables import read_table
 
 POWER = "DISP_PWR_M"
@@ -108,8 +108,7 @@ def hourly_energy_per_ton(spark: SparkSession, folder: str) -> DataFrame:
     result = energy_per_ton(read_table(spark, folder, "tag_readings"),
                             read_table(spark, folder, "tag_map"))
     store = run_folder(spark, "hourly_energy_per_ton")
-    path = write_measurement(result, store, "energy_per_ton", time_col="hour")
-    return spark.read.parquet(path).select(*result.columns)
+    return stored_measurement(result, store, "energy_per_ton", time_col="hour")
 
 
 def paired_profile(readings: DataFrame, tag_map: DataFrame, left: str, left_name: str) -> DataFrame:

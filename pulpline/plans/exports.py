@@ -25,7 +25,7 @@ from pulpline.functions.timefn import parse_time
 from pulpline.operators.grid import data_cells, file_stem, rejected, valid
 from pulpline.operators.series import neighbours_before
 from pulpline.session import run_folder
-from pulpline.sources.sinks import write_measurement
+from pulpline.sources.sinks import stored_measurement
 from pulpline.sources.tables import read_table
 
 LOCAL_ZONE = "+09:00"
@@ -153,5 +153,4 @@ def three_phase_meter_points(spark: SparkSession, folder: str, measurement: str
     """Meter points, written with id, equip and factory as tags."""
     points = meter_points(read_table(spark, folder, "export_lines"), measurement, equip, factory, tz)
     out = run_folder(spark, "three_phase_meter_points")
-    path = write_measurement(points, out, "three_phase", time_col="time", partition_cols=["equip", "factory"])
-    return spark.read.parquet(path).select(*points.columns)
+    return stored_measurement(points, out, "three_phase", partition_cols=["equip", "factory"])

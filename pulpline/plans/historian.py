@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulpline.functions.timefn import from_epoch, to_second
-from pulpline.functions.values import REJECTED, status_name, value_number, value_status
+from pulpline.functions.values import OK, REJECTED, status_name, value_number, value_status
 from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.points import POINT_KEY
 from pulpline.session import reuse, run_folder, settings
-from pulpline.sources.sinks import materialize, write_measurement
+from pulpline.sources.sinks import materialize, stored_measurement, write_measurement
 from pulpline.sources.tables import TAG_READINGS_SCHEMA, read_table
 
 DEFAULT_LINES = ["onp", "lb", "occ", "omg", "prod"]
@@ -69,6 +69,15 @@ READING_CLEANING_SQL = "WITH " + STORED_POINTS_SQL + """
 SELECT rid, site, line, tag_id, time, num, status FROM stored
 """
 
+SIGNAL_STORE_LOAD_SQL = "WITH " + STORED_POINTS_SQL + """,
+named AS (
+  SELECT s.site, s.line, coalesce(m.name, s.tag_id) AS name, m.name IS NOT NULL AS mapped, s.time, s.ts_ns, s.num
+  FROM stored s LEFT JOIN tag_map m ON m.line = s.line AND m.raw_tag = s.tag_id WHERE s.status = 'ok'
+)
+SELECT site, line, name, mapped, time, (max({'t': ts_ns, 'v': num})).v AS value FROM named
+GROUP BY site, line, name, mapped, time
+"""
+
 UNMAPPED_TAGS_SQL = "WITH " + STORED_POINTS_SQL + """
 SELECT site, line, tag_id, count(*) AS readings, min(time) AS first_time, max(time) AS last_time
 FROM stored s
@@ -191,6 +200,41 @@ def unmapped_tags(spark: SparkSession, folder: str) -> DataFrame:
                                read_table(spark, folder, "tag_map"))
 
 
+def named_points(readings: DataFrame, tag_map: DataFrame, on_unknown: str = "error") -> DataFrame:
+    """Valid stored readings under their signal names: site, line, name, mapped, time and value.
+
+    A tag is known if the tag map has it for the same line, letter for letter.
+    For others, `on_unknown` decides: 'error' raises a ValueError that names
+    all of them, 'drop' leaves their readings out, and 'keep' keeps the tag as
+    the name (`mapped` is false).  Of readings that share name and microsecond,
+    the latest counts, then the larger value.
+    """
+    if on_unknown not in ("error", "drop", "keep"):
+        raise ValueError(f"on_unknown is 'error', 'drop' or 'keep', not {on_unknown!r}")
+    names = tag_map.select("line", F.col("raw_tag").alias("tag_id"), F.col("name").alias("signal"))
+    valid = cleaned_points(readings).where(F.col("status_code") == OK)
+    named = valid.join(sized_broadcast(names), ["line", "tag_id"], "left")
+    if on_unknown == "error":
+        unknown = named.where("signal is null").select("line", "tag_id").distinct().collect()
+        if unknown:
+            raise ValueError("tags missing from the tag map: " + ", ".join(sorted(f"{r.line}: {r.tag_id}" for r in unknown)))
+    elif on_unknown == "drop":
+        named = named.where("signal is not null")
+    latest = F.max(F.struct("ts_ns", "num"))["num"].alias("value")
+    return named.groupBy("site", "line", F.coalesce("signal", "tag_id").alias("name"), F.col("signal").isNotNull().alias("mapped"), "time").agg(latest)
+
+
+def store_signals(readings: DataFrame, tag_map: DataFrame, store: str, on_unknown: str = "error") -> DataFrame:
+    """Write the named readings to the store, by line and day; nothing is written if a tag stops the job."""
+    return stored_measurement(named_points(readings, tag_map, on_unknown), store, "signals", partition_cols=["line"])
+
+
+def signal_store_load(spark: SparkSession, folder: str, on_unknown: str = "keep") -> DataFrame:
+    """All valid readings in the store under their signal names, unknown tags included."""
+    return store_signals(read_table(spark, folder, "tag_readings"), read_table(spark, folder, "tag_map"),
+                         run_folder(spark, "signal_store_load"), on_unknown)
+
+
 def latest_times(readings: DataFrame, lines: list[str] | None = None,
                  start: str = DEFAULT_START) -> DataFrame:
     """Newest reading second per (site, line) for every site and listed line.

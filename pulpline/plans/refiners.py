@@ -32,7 +32,7 @@ from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.series import filled_value, truncate_toward_zero, until_next
 from pulpline.operators.upsert import append_update, compact_updates, read_updates, resolve_fields, resolved_updates
 from pulpline.session import run_folder
-from pulpline.sources.sinks import materialize, write_measurement
+from pulpline.sources.sinks import materialize, stored_measurement
 from pulpline.sources.tables import read_table
 
 FIELDS = ["kw1", "am1", "kw_ht1", "kw2", "am2", "kw_ht2", "con", "flow_m", "flow_s"]
@@ -342,8 +342,7 @@ def energy_daily(samples: DataFrame) -> DataFrame:
 def refiner_energy_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily energy per ton, written as a measurement of its own."""
     result = energy_daily(read_table(spark, folder, "refiner_samples"))
-    path = write_measurement(result, run_folder(spark, "refiner_energy_daily"), "refiner_energy_daily", time_col=None)
-    return spark.read.parquet(path)
+    return stored_measurement(result, run_folder(spark, "refiner_energy_daily"), "refiner_energy_daily", time_col=None)
 
 
 def with_indicators(samples: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pulpline.operators.grid import data_cells, file_stem, first_folder, header_
 from pulpline.operators.lookup import sized_broadcast
 from pulpline.operators.sequence import assign_positions
 from pulpline.session import run_folder
-from pulpline.sources.sinks import materialize, write_measurement
+from pulpline.sources.sinks import materialize, stored_measurement, write_measurement
 from pulpline.sources.tables import read_table
 from pulpline.sources.workbooks import typed_cells
 
@@ -206,8 +206,7 @@ def refiner_routing_load(spark: SparkSession, folder: str) -> DataFrame:
     cells = historian_cells(read_table(spark, folder, "workbook_rows"))
     points = routed_points(cells, read_table(spark, folder, "refiner_routes"))
     out = run_folder(spark, "refiner_routing_load")
-    path = write_measurement(points, out, "refiners", time_col="time", partition_cols=["asset"])
-    return spark.read.parquet(path).select("area", "asset", "field", "time", "value")
+    return stored_measurement(points, out, "refiners", partition_cols=["asset"])
 
 
 def upp_points(rows: DataFrame) -> DataFrame:
@@ -228,8 +227,7 @@ def upp_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
     points = upp_points(read_table(spark, folder, "workbook_rows"))
     out = run_folder(spark, "upp_workbook_load")
     measured = points.withColumn("measurement", file_stem(F.col("file_name")))
-    path = write_measurement(measured, out, "upp", time_col="time", partition_cols=["measurement"])
-    return spark.read.parquet(path).select("file_name", "field", "time", "value")
+    return stored_measurement(measured, out, "upp", partition_cols=["measurement"]).drop("measurement")
 
 
 def lab_cells(rows: DataFrame) -> DataFrame:
@@ -253,8 +251,7 @@ def lab_log_load(spark: SparkSession, folder: str) -> DataFrame:
     latest = F.max_by("num", F.struct("file_name", "row_no"))
     points = (valid(cells).withColumn("area", first_folder(F.col("file_name")))
               .groupBy("area", "field", "time").agg(latest.alias("value")))
-    path = write_measurement(points, out, "lab_logs", time_col="time")
-    return spark.read.parquet(path).select("area", "field", "time", "value")
+    return stored_measurement(points, out, "lab_logs")
 
 
 def workbook_cell_read(spark: SparkSession, folder: str) -> DataFrame:

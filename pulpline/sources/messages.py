@@ -44,7 +44,8 @@ WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
 def _finite_decimal(text: Column) -> Column:
-    return F.trim(text).rlike(NUMBER_PATTERN)
+    """A plain decimal number that a double can hold; 1e999 cannot."""
+    return F.trim(text).rlike(NUMBER_PATTERN) & (F.abs(F.trim(text).try_cast("double")) < float("inf"))
 
 
 def parse_notifications(messages: DataFrame) -> DataFrame:

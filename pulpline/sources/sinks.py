@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # Upper bound of rows per written file, so a hot partition value still
@@ -50,11 +51,19 @@ def write_measurement(df: DataFrame, store: str, name: str,
     return path
 
 
-def read_measurement(spark: SparkSession, store: str, name: str,
-                     columns: list[str] | None = None) -> DataFrame:
-    """Read a measurement back, optionally keeping only `columns`."""
-    df = spark.read.parquet(measurement_path(store, name))
-    return df.select(*columns) if columns else df
+def read_measurement(spark: SparkSession, store: str, name: str, schema: T.StructType) -> DataFrame:
+    """Read a measurement with the columns and types that it was written with.
+
+    Types read off folder names would turn a text such as 007 into a number.
+    """
+    return spark.read.schema(schema).parquet(measurement_path(store, name)).select(*schema.names)
+
+
+def stored_measurement(df: DataFrame, store: str, name: str, time_col: str | None = "time",
+                       partition_cols: list[str] | None = None) -> DataFrame:
+    """Append `df` to a measurement and return the measurement."""
+    write_measurement(df, store, name, time_col=time_col, partition_cols=partition_cols)
+    return read_measurement(df.sparkSession, store, name, df.schema)
 
 
 def write_csv(df: DataFrame, path: str, partition_cols: list[str] | None = None,
@@ -78,6 +87,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job adds to; empty as long as nothing has been written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in `path`; none if it does not exist."""
     if not path_exists(spark, path):

@@ -13,7 +13,6 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -24,16 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RELATION = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-# What a cut-off or malformed workbook raises while it is read.
-DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, TypeError, AttributeError,
-          NotImplementedError, ElementTree.ParseError)
 CELL_SCHEMA = "file_name string, sheet_index int, sheet string, row_no int, col_no int, text string, number double, damage string"
 CELL_NAMES = ["file_name", "sheet_index", "sheet", "row_no", "col_no", "text", "number", "damage"]
 CELL_TYPES = [pa.string(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.float64(), pa.string()]
 GRID_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("sheet", T.StringType()),
     T.StructField("sheet_index", T.IntegerType()), T.StructField("row_no", T.IntegerType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("cells", T.ArrayType(T.StringType())), T.StructField("damage", T.StringType()),
 ])
 
 
@@ -84,8 +80,15 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, str, int, dict[int, tuple[
 
 
 def workbook_rows(name: str, content: bytes) -> list[tuple]:
-    """Grid rows of every sheet of one workbook file."""
-    return [(name, sheet, index, row_no, [cells.get(i, (False, None))[1] for i in range(max(cells, default=-1) + 1)])
+    """Grid rows of every sheet of one workbook file, or one row that says why it cannot be read."""
+    try:
+        return _grid(name, content)
+    except Exception as error:  # as in `_cells`
+        return [(name, None, None, None, None, f"{type(error).__name__}: {error}")]
+
+
+def _grid(name: str, content: bytes) -> list[tuple]:
+    return [(name, sheet, index, row_no, [cells.get(i, (False, None))[1] for i in range(max(cells, default=-1) + 1)], None)
             for index, sheet, row_no, cells in sheet_rows(content)]
 
 
@@ -94,7 +97,7 @@ def _cells(name: str, content: bytes) -> list[tuple]:
     try:
         return [(name, index, sheet, row_no, col, None if is_number else value, float(value) if is_number else None, None)
                 for index, sheet, row_no, cells in sheet_rows(content) for col, (is_number, value) in cells.items() if value]
-    except DAMAGE as error:
+    except Exception as error:  # damaged bytes can make the archive and XML readers raise almost anything
         return [(name, None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
 
 
@@ -125,11 +128,15 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_workbooks(spark: SparkSession, paths: str, sheet: str | int | None = None) -> DataFrame:
-    """Cell grids of the workbooks under `paths`; optionally one sheet by name or index."""
+    """Cell grids of the workbooks under `paths`; optionally one sheet by name or index.
+
+    A damaged file gives a single row with its name and `damage`, the reason,
+    whatever sheet is asked for; `damage` is null in all other rows.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
     grid = files.select("path", "content").mapInPandas(_parse, GRID_SCHEMA)
     if isinstance(sheet, int):
-        grid = grid.where(F.col("sheet_index") == sheet)
+        grid = grid.where((F.col("sheet_index") == sheet) | F.col("damage").isNotNull())
     elif isinstance(sheet, str):
-        grid = grid.where(F.col("sheet") == sheet)
+        grid = grid.where((F.col("sheet") == sheet) | F.col("damage").isNotNull())
     return grid

@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulpline.sources.messages import acknowledgements, latest_points, parse_notifications
+from pulpline.sources.sinks import stored_table
 from pulpline.sources.tables import METER_MESSAGES_SCHEMA
 
 POINTS, REJECTS, OUTBOX = "points", "rejects", "outbox"
+POINTS_SCHEMA = ("rqi string, site string, device string, load string, time timestamp, current double, power double, "
+                 "received_at timestamp")
 
 
 def read_message_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -72,7 +75,7 @@ def start_ingest(messages: DataFrame, out: str, checkpoint: str,
 
 def stored_points(spark: SparkSession, out: str) -> DataFrame:
     """Current points: one per (device, load, time), latest received wins."""
-    return latest_points(spark.read.parquet(os.path.join(out, POINTS)))
+    return latest_points(stored_table(spark, os.path.join(out, POINTS), POINTS_SCHEMA))
 
 
 def hourly_load_stream(messages: DataFrame, lateness: str = "6 hours") -> DataFrame:

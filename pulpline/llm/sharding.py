@@ -34,9 +34,9 @@ def mixture_shards(docs: DataFrame, shards: int, seed: int = 0, source_col: str
                    id_col: str = "doc_id") -> DataFrame:
     """Deal rows into shards that differ by one row at most and each hold every source in proportion.
 
-    Every source is shuffled by a seeded hash; a row's rank in its source,
-    divided by the source's size, places it in one common order, which is cut
-    into equal runs.  Adds `shard` (from 0) and `slot` (gapless from 0 in each
+    Every source is shuffled by a seeded hash; a row's rank in its source, plus
+    a seeded fraction for the source, divided by the source's size, places it in
+    one common order, which is cut into equal runs.  Adds `shard` (from 0) and `slot` (gapless from 0 in each
     shard).  A null source is a source of its own; repeated rows are dealt like
     any others.  The input's columns stay, whatever their names (but for the
     two added and names that start with an underscore).
@@ -50,7 +50,9 @@ def mixture_shards(docs: DataFrame, shards: int, seed: int = 0, source_col: str
     # The hash is uniform over 64 bits: its upper part names the block.
     block = F.floor((F.col("_dice") / F.lit(2.0 ** 64) + 0.5) * blocks)
     ranked = positions(rows, ["_source"], block, [F.col("_dice"), F.col("_tie")], "_rank")
-    share = (F.col("_rank") + 0.5) / F.col("_rank_total")
+    # Each source starts at a place of its own; else all that have a single row would meet in the middle.
+    start = F.xxhash64(F.lit(seed), F.lit("start"), F.col("_source")) / F.lit(2.0 ** 64) + 0.5
+    share = F.least((F.col("_rank") + start) / F.col("_rank_total"), F.lit(1 - 1e-12))
     ranked = save(ranked.withColumn("_share", share).drop("_rank", "_rank_total").withColumn("_all", F.lit(0)), "ranked-rows")
     order = [F.col(c) for c in ("_share", "_source", "_dice", "_tie")]
     placed = positions(ranked, ["_all"], F.floor(F.col("_share") * blocks), order, "_place")

@@ -184,6 +184,9 @@ def train(texts: list[str], labels: np.ndarray, base_rate: float, seed: int = 0,
     rng = np.random.default_rng(seed)
     held = Texts(texts)
     aside = rng.random(len(labels)) < 0.25
+    for label in (0, 1):  # at least one text of each label is learned from
+        own = np.flatnonzero(labels == label)
+        aside[own[0]] &= not aside[own].all()
     # Word embeddings start from how much oftener toxic texts hold the word.
     pairs = np.unique(np.stack([held.row.repeat(WINDOW), held.grid.ravel()])[:, held.grid.ravel() >= 0], axis=1)
     pairs = pairs[:, ~aside[pairs[0]]]
@@ -301,7 +304,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     """Train on a bounded sample of labelled rows: `SAMPLE_TEXTS` of each label, none above `SAMPLE_BYTES`.
 
     Ids are drawn from `labels` first, twice as many as needed, so that only
-    their texts are gathered from `docs`.  Rows without an id, a label or a text
+    their texts are gathered from `docs`.  Rows without an id, a label or a word
     are left out.  Without rows of both labels there is nothing to learn, and
     the network scores every text 0.
     """
@@ -315,6 +318,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", i
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
     texts = save(texts.join(F.broadcast(drawn), "id").withColumn("dice", F.xxhash64(F.lit(seed), "id", "text")), "labelled-texts")
     rows = [r for label, n in SAMPLE_TEXTS.items() for r in texts.where(F.col("label") == label).orderBy("dice").limit(n).collect()]
+    rows = [r for r in rows if r["text"].strip(" \t\n\v\f\r")]
     held = np.array([r["label"] for r in rows], np.float64)
     if len(np.unique(held)) < 2:
         return untrained(seed)

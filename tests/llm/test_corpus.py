@@ -29,7 +29,7 @@ from pulpline.llm.sharding import mixture_shards
 from pulpline.llm.shingle_join import one_of_each_group, similar_documents
 from pulpline.llm.textarrays import text_chunks
 from pulpline.llm.token_counts import token_counts
-from pulpline.llm.toxicity import WINDOW, Network, fit_toxicity, score_toxicity
+from pulpline.llm.toxicity import WINDOW, Network, fit_toxicity, score_toxicity, train
 from pulpline.llm.vector_search import nearest_vectors
 
 SCHEMA = "doc_id long, text string, source string, lang string, node int, `a.b` string"
@@ -145,6 +145,13 @@ def test_shards_match_the_mixture(docs, none):
     assert mixture_shards(none, 4).count() == 0
 
 
+def test_shards_match_the_mixture_of_many_small_sources(spark):
+    rows = [(i, "large" if i < 800 else f"small{i}") for i in range(1600)]
+    dealt = mixture_shards(spark.createDataFrame(rows, "doc_id long, source string").repartition(3), 8, seed=1).toPandas()
+    large = (dealt.source == "large").groupby(dealt.shard).sum()
+    assert len(large) == 8 and large.between(75, 125).all()
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 31])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1000).astype(np.uint32)
@@ -325,6 +332,18 @@ def test_toxicity_stage_keeps_all_without_both_labels(spark, docs, tmp_path, lab
     assert corpus_pipeline.remove_toxic(spark, docs, str(tmp_path)).count() == len(ROWS)
 
 
+@pytest.mark.parametrize("toxic", [1, 2])
+def test_toxicity_is_learned_from_very_few_toxic_texts(toxic):
+    texts, labels = ["rotten filth " * 9] * toxic + ["a quiet day by the sea"] * 12, np.array([1.0] * toxic + [0.0] * 12)
+    for seed in range(12):
+        assert np.isfinite(train(texts, labels, 0.1, seed, rounds=1, steps=1).scale)
+
+
+def test_labelled_texts_without_words_teach_nothing(spark):
+    rows = spark.createDataFrame([(i, " \n" if i % 3 else "", i % 2) for i in range(20)], "doc_id long, text string, toxic int")
+    assert {r.score for r in score_toxicity(rows, fit_toxicity(rows, rows)).collect()} == {0.0}
+
+
 def test_toxicity_stage_drops_what_is_called_toxic(spark, tmp_path, monkeypatch):
     def scored(docs, net, score_col="score"):  # scores 0, 0.1, ... 0.9 by id
         return docs.withColumn(score_col, F.col("doc_id") / 10)

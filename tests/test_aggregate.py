@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pulpline.operators import aggregate
-from pulpline.operators.correlate import _student_t_sf, correlations, rank_drivers, significant
+from pulpline.operators.correlate import correlations, rank_drivers, significant, two_sided_tail
 
 
 def test_median_example(spark):
@@ -61,9 +61,8 @@ def test_correlation_example_and_constant(spark):
 
 def test_student_t_tail():
     # Two-sided tail probabilities of Student's t (standard table values).
-    assert _student_t_sf(2.228, 10) == pytest.approx(0.05, abs=2e-4)
-    assert _student_t_sf(0.0, 5) == pytest.approx(1.0)
-    assert _student_t_sf(12.706, 1) == pytest.approx(0.05, abs=2e-4)
+    found = two_sided_tail(np.array([2.228, 0.0, 12.706]), np.array([10.0, 5.0, 1.0]))
+    assert found == pytest.approx([0.05, 1.0, 0.05], abs=2e-4)
 
 
 def test_significance_filter(spark):

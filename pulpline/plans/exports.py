@@ -10,7 +10,7 @@ and one cell per tag, with carriage-return line ends.
 * `three_phase_meter_points` — one tagged point per line with a field map
   of the 22 electrical values.
 
-The text lines come from `pulpline.sources.text.read_text_lines`, or from a
+The text lines come from `pulpline.sources.files.read_text_lines`, or from a
 table of (file_name, line_no, line) rows.
 """
 

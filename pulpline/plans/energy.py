@@ -153,3 +153,46 @@ def alignment_check(readings: DataFrame, tag_map: DataFrame) -> DataFrame:
 def energy_alignment_check(spark: SparkSession, folder: str) -> DataFrame:
     return alignment_check(read_table(spark, folder, "tag_readings"),
                            read_table(spark, folder, "tag_map"))
+
+
+BASELINE_END = "2018-12-01 00:00:00"
+
+ENERGY_BASELINE_DEVIATION_SQL = f"""
+WITH hours AS (SELECT * FROM ({POWER_PRODUCTION_HOURLY_SQL}) WHERE power IS NOT NULL AND production IS NOT NULL),
+sums AS (
+  SELECT site, avg(power) AS p, avg(production) AS x, covar_pop(power, production) AS shared, var_pop(production) AS spread,
+         max(production) - min(production) <= 1e-12 * max(abs(production)) AS flat
+  FROM hours WHERE hour < TIMESTAMP '{BASELINE_END}' GROUP BY site
+),
+lines AS (SELECT site, p, x, CASE WHEN flat THEN 0.0 ELSE shared / spread END AS slope FROM sums),
+later AS (
+  SELECT site, hour, power, production, p + slope * (production - x) AS expected
+  FROM hours JOIN lines USING (site) WHERE hour >= TIMESTAMP '{BASELINE_END}'
+)
+SELECT *, power - expected AS deviation, sum(power - expected) OVER (PARTITION BY site ORDER BY hour) AS total_kwh FROM later
+"""
+
+
+def baseline_deviation(hours: DataFrame, split: str = BASELINE_END) -> DataFrame:
+    """How far each site's hourly power strays from what its production used to need.
+
+    Power is taken as a line over production, fitted by least squares on the
+    hours before `split`; where production was constant, it is the mean power.
+    From `split` on, every hour has its expected power, the deviation and the
+    sum of deviations so far.  Sites without earlier hours have no rows.
+    """
+    hours, cut = hours.where("power is not null and production is not null"), F.lit(split).cast("timestamp")
+    flat = F.max("production") - F.min("production") <= 1e-12 * F.max(F.abs("production"))
+    slope = F.when(flat, 0.0).otherwise(F.try_divide(F.covar_pop("power", "production"), F.var_pop("production")))
+    lines = hours.where(F.col("hour") < cut).groupBy("site").agg(F.avg("power").alias("_p"), F.avg("production").alias("_x"), slope.alias("_slope"))
+    later = hours.where(F.col("hour") >= cut).join(lines, "site")
+    later = later.withColumn("expected", F.col("_p") + F.col("_slope") * (F.col("production") - F.col("_x"))).withColumn("deviation", F.col("power") - F.col("expected"))
+    # One row per site and hour: a year is under 9,000 rows.
+    upto = Window.partitionBy("site").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return later.select("site", "hour", "power", "production", "expected", "deviation", F.sum("deviation").over(upto).alias("total_kwh"))
+
+
+def energy_baseline_deviation(spark: SparkSession, folder: str, split: str = BASELINE_END) -> DataFrame:
+    """Deviation of hourly disperser power from the first month's line over production."""
+    hours = paired_profile(read_table(spark, folder, "tag_readings"), read_table(spark, folder, "tag_map"), "power", POWER)
+    return baseline_deviation(hours, split)

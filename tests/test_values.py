@@ -100,3 +100,13 @@ def test_cleaning_matches_plain_rules_on_random_cells(spark):
         assert row["s"] == status, repr(row["value"])
         if status == "ok":
             assert row["n"] == pytest.approx(num), repr(row["value"])
+
+
+def test_deviation_from_a_fitted_line(spark):
+    from pulpline.plans.energy import baseline_deviation
+
+    rows = [("a", "2018-11-01", 3.0, 1.0), ("a", "2018-11-02", 5.0, 2.0), ("a", "2018-12-01", 8.0, 3.0), ("a", "2018-12-02", 9.0, 4.0),
+            ("flat", "2018-11-01", 4.0, 2.0), ("flat", "2018-12-01", 6.0, 9.0), ("new", "2018-12-05", 1.0, 1.0)]
+    hours = spark.createDataFrame(rows, "site string, hour string, power double, production double").withColumn("hour", F.col("hour").cast("timestamp"))
+    found = baseline_deviation(hours).orderBy("site", "hour").select("site", "expected", "deviation", "total_kwh").collect()
+    assert found == [("a", 7.0, 1.0, 1.0), ("a", 9.0, 0.0, 1.0), ("flat", 4.0, 2.0, 2.0)]

@@ -6,7 +6,7 @@ with a document, each word used once, until no shared passage is left.
 
 from __future__ import annotations
 
-import heapq
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,60 +15,124 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulpline.llm.pieces import HashIndex
-from pulpline.llm.textarrays import shingles, text_chunks, words
+from pulpline.llm.textarrays import running_hash, shingles, span_hash, text_chunks, words
 
 #: Bytes of item texts that one pass over the documents looks for.
 PASS_BYTES = 16 << 20
 
 
 class ItemIndex:
-    """Places of all runs of `size` words in the items, found by the runs' hashes."""
+    """Places of all runs of `size` words in the items, found by the runs' hashes.
+
+    An item with fewer words has one run, all its words; `sizes` lists the
+    lengths of run that occur.
+    """
 
     def __init__(self, ids: list, texts: list[str], size: int):
-        runs, items, offsets, self.lengths = [np.zeros(0, np.uint64)], [], [], []
+        none = np.zeros(0, np.int64)
+        runs, hashes, items, places, lengths = [none.astype(np.uint64)], [none.astype(np.uint64)], [none], [none], [none]
+        n_words = 0
         for chunk in text_chunks(pa.array(texts, pa.string())):
             found = words(chunk, marks=False)
-            hashes, bounds = shingles(found, size)
-            runs.append(hashes)
-            items.append(chunk.first + np.repeat(np.arange(len(chunk)), np.diff(bounds)))
-            offsets.append(np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds)))
-            self.lengths.append(np.diff(found.bounds))
-        runs, self.items, self.offsets, self.lengths = (
-            np.concatenate(x) if len(x) else np.zeros(0, np.int64) for x in (runs, items, offsets, self.lengths))
+            keys, bounds = shingles(found, size)
+            owner = np.repeat(np.arange(len(chunk)), np.diff(bounds))
+            runs.append(keys)
+            hashes.append(found.hashes)
+            items.append(chunk.first + owner)
+            places.append(n_words + found.bounds[owner] + np.arange(len(keys)) - bounds[owner])
+            lengths.append(np.diff(found.bounds))
+            n_words += len(found.hashes)
+        runs, items, places = np.concatenate(runs), np.concatenate(items), np.concatenate(places)
         order = np.argsort(runs, kind="stable")
-        self.ids, self.items, self.offsets = ids, self.items[order], self.offsets[order]
+        self.ids, self.items, self.places = ids, items[order], places[order]
+        self.lengths, self.sums = np.concatenate(lengths), running_hash(np.concatenate(hashes))
+        self.sizes = np.unique(np.minimum(self.lengths[self.lengths > 0], size)).tolist()
         keys, self.first, self.count = np.unique(runs[order], return_index=True, return_counts=True)
         self.table = HashIndex()
         self.table.add(keys, np.arange(len(keys), dtype=np.int32))
 
+    def candidates(self, shared: np.ndarray, size: int, coverage: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Items of which the distinct `shared` runs touch enough words: item, places of these runs, and which run each is."""
+        count = self.count[shared]
+        at = np.repeat(self.first[shared] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        order = np.argsort(self.places[at])
+        at, run = at[order], np.repeat(shared, count)[order]
+        places, items = self.places[at], self.items[at]
+        cuts = np.flatnonzero(np.diff(items, prepend=-1))
+        touched = np.add.reduceat(np.minimum(np.diff(places, append=places[-1] + size), size), cuts)
+        ends = np.append(cuts[1:], len(items))
+        for k in np.flatnonzero(touched >= coverage * self.lengths[items[cuts]]).tolist():
+            own = slice(cuts[k], ends[k])
+            yield int(items[cuts[k]]), places[own], run[own]
+
+
+def _unbroken(at: np.ndarray) -> np.ndarray:
+    """For each of the ascending places, how many follow one another from it on."""
+    last = np.flatnonzero(np.diff(at, append=-1) != 1)
+    return last[np.searchsorted(last, np.arange(len(at)))] - np.arange(len(at)) + 1
+
+
+def _outside(at: np.ndarray, tiles_at: list[int], length: int, size: int) -> np.ndarray:
+    """The places whose runs of `size` words touch none of the new tiles."""
+    starts = np.sort(np.asarray(tiles_at))
+    before = np.searchsorted(starts, at + size) - 1  # the last tile that begins before the run ends
+    return at[(before < 0) | (starts[before] + length <= at)]
+
+
+def tiles(doc_sums: np.ndarray, doc_at: np.ndarray, item_sums: np.ndarray, item_at: np.ndarray,
+          size: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling of the words at which shared runs of `size` words begin (both ascending).
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling from all places where a run of `size` words is shared.
+    Hashes of all spans of one length are read off the running sums, the longest
+    length with a common span is found by halving, and its spans are marked.
+    Marked words are used up.  Memory grows with the words, not with the pairs
+    of equal ones.
 
     Returns (document word, item word, words) of each tile, longest first; of
     equal ones the first in the item, then in the document.
     """
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    # Neighbouring shared runs on one diagonal are one longer match.
-    first = np.flatnonzero(np.concatenate([[True], (np.diff(item_at) != 1) | (np.diff(doc_at) != 1)]))
-    length = np.diff(first, append=len(item_at)) + size - 1
-    heap = list(zip((-length).tolist(), item_at[first].tolist(), doc_at[first].tolist()))
-    heapq.heapify(heap)
-    doc_free = np.ones(int(doc_at.max()) + size, bool)
-    item_free = np.ones(int(item_at.max()) + size, bool)
     out = []
-    while heap:
-        n, i, d = heapq.heappop(heap)
-        free = doc_free[d:d - n] & item_free[i:i - n]
-        if free.all():
-            doc_free[d:d - n] = item_free[i:i - n] = False
-            out.append((d, i, -n))
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if b - a >= size:
-                heapq.heappush(heap, (a - b, i + a, d + a))
+    while len(doc_at) and len(item_at):
+        doc_room, item_room = _unbroken(doc_at) + size - 1, _unbroken(item_at) + size - 1
+
+        def spans(length: int) -> tuple[np.ndarray, ...]:
+            d, i = doc_at[doc_room >= length], item_at[item_room >= length]
+            return d, span_hash(doc_sums, d, d + length), i, span_hash(item_sums, i, i + length)
+
+        low, high = size - 1, int(min(doc_room.max(), item_room.max()))
+        length = high  # whole copies are found at once
+        while low < high:
+            _, in_doc, _, in_item = spans(length)
+            if np.isin(in_item, in_doc).any():
+                low = length
+            else:
+                high = length - 1
+            length = (low + high + 1) // 2
+        if low < size:
+            break
+        d, in_doc, i, in_item = spans(low)
+        order = np.argsort(in_doc, kind="stable")
+        d, in_doc = d[order], in_doc[order]
+        begin, end = np.searchsorted(in_doc, in_item), np.searchsorted(in_doc, in_item, "right")
+        common = np.flatnonzero(begin < end)
+        new, used, free_from, item_end = [], [], {}, 0
+        for place, lo, hi in zip(i[common].tolist(), begin[common].tolist(), end[common].tolist()):
+            if place < item_end:
+                continue
+            at = free_from.get(lo, lo)
+            while at < hi:
+                k = bisect.bisect_left(used, int(d[at]) + low) - 1
+                if k < 0 or used[k] + low <= d[at]:
+                    break
+                at += int(np.searchsorted(d[at:hi], used[k] + low))
+            free_from[lo] = at
+            if at < hi:
+                bisect.insort(used, int(d[at]))
+                new.append((int(d[at]), place, low))
+                item_end = place + low
+        out += new
+        doc_at = _outside(doc_at, used, low, size)
+        item_at = _outside(item_at, [i for _, i, _ in new], low, size)
     return out
 
 
@@ -84,8 +148,8 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, coverage: flo
     Tiles have `size` words or more; case, blanks and ASCII punctuation do
     not matter.  Returns doc_id, text_key (a hash of the document's text),
     item_id, coverage, n_tiles and longest (words).  Null and empty texts match
-    nothing; an item with fewer words than `size` matches only a document that
-    is the same few words.  Repeated rows and items are reported each time.
+    nothing; an item with fewer words than `size` matches where all its words
+    stand in a row.  Repeated rows and items are reported each time.
 
     The items are searched for in passes of bounded size, whatever their number.
     """
@@ -99,28 +163,22 @@ def contaminated(docs: DataFrame, items: DataFrame, size: int = 5, coverage: flo
             for batch in batches:
                 rows = []
                 for chunk in text_chunks(batch.column(2)):
-                    runs, bounds = shingles(words(chunk, marks=False), size)
-                    entry = index.table.find(runs)
-                    hits = np.flatnonzero(entry >= 0)
-                    owner = np.searchsorted(bounds, hits, "right") - 1
-                    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-                    for lo, hi in zip(cuts.tolist(), [*cuts[1:].tolist(), len(hits)]):
-                        row, some = int(owner[lo]), entry[hits[lo:hi]]
-                        count = index.count[some]
-                        place = np.repeat(index.first[some] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                        doc_at = np.repeat(hits[lo:hi] - bounds[row], count)
-                        for item in np.unique(index.items[place]).tolist():
-                            own = index.items[place] == item
-                            item_at, words_in = index.offsets[place[own]], int(index.lengths[item])
-                            run_words = min(size, words_in)
-                            # Words inside any shared run bound what tiles can cover.
-                            most = np.minimum(np.diff(np.unique(item_at), append=item_at.max() + run_words), run_words).sum()
-                            if most < coverage * words_in:
-                                continue
-                            found = tiles(doc_at[own], item_at, run_words)
-                            share = sum(n for _, _, n in found) / words_in
-                            if share >= coverage:
-                                rows.append((chunk.first + row, index.ids[item], share, len(found), found[0][2]))
+                    found = words(chunk, marks=False)
+                    sums = running_hash(found.hashes)
+                    for run_words in index.sizes:
+                        runs, bounds = shingles(found, run_words)
+                        entry = index.table.find(runs)
+                        hits = np.flatnonzero(entry >= 0)
+                        owner = np.searchsorted(bounds, hits, "right") - 1
+                        cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+                        for lo, hi in zip(cuts.tolist(), [*cuts[1:].tolist(), len(hits)]):
+                            row, some = int(owner[lo]), entry[hits[lo:hi]]
+                            doc_at = hits[lo:hi] - bounds[row] + found.bounds[row]
+                            for item, item_at, shared_runs in index.candidates(np.unique(some), run_words, coverage):
+                                tiled = tiles(sums, doc_at[np.isin(some, shared_runs)], index.sums, item_at, run_words)
+                                share = sum(n for _, _, n in tiled) / int(index.lengths[item])
+                                if tiled and share >= coverage:
+                                    rows.append((chunk.first + row, index.ids[item], share, len(tiled), tiled[0][2]))
                 at, ids, share, n, longest = zip(*rows) if rows else ([],) * 5
                 at = pa.array(at, pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -143,4 +201,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     found = contaminated(docs, items, id_col=id_col, text_col=text_col, **options)
     found = found.select(F.struct(F.col("doc_id").alias("id"), "text_key").alias("_found")).distinct()
     key = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"))
-    return docs.withColumn("_key", key).join(found, F.col("_key").eqNullSafe(F.col("_found")), "left_anti").drop("_key")
+    return docs.join(found, key.eqNullSafe(found["_found"]), "left_anti")

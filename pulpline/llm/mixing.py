@@ -50,7 +50,8 @@ def crossing(drawn: DataFrame, keys: list[str], blocks: int) -> DataFrame:
 
 
 def mix_to_weights(docs: DataFrame, levels: dict[str, tuple[str, dict[str, float]]], budget: int | None = None,
-                   max_epochs: int = 4, seed: int = 0, tokens: Column | None = None, id_col: str = "doc_id") -> DataFrame:
+                   max_epochs: int = 4, seed: int = 0, tokens: Column | None = None, id_col: str = "doc_id",
+                   with_counts: bool = True) -> DataFrame:
     """Rows of `docs` chosen so that the tokens of every group match its weight.
 
     levels: from the root down, each level's name, its SQL expression and the weights
@@ -67,14 +68,16 @@ def mix_to_weights(docs: DataFrame, levels: dict[str, tuple[str, dict[str, float
     it, whichever lets the other rows come nearer to the budget, and these then
     fill up the rest, ending at the row boundary nearest to it.
 
-    Returns the columns of `docs` with `epoch` (from 0) and `row_tokens`.  Null
+    Returns the columns of `docs` with `epoch` (from 0) and `row_tokens`, which
+    replace columns of these names; without `with_counts` just those of `docs`.  Null
     group values form a group named "" with weight 1; null texts have no tokens
     and come with whole epochs only.
     """
     names = list(levels)
     size = tokens if tokens is not None else F.size(F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != ""))
     size = F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("long")
-    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("epoch", "row_tokens")]).alias("_row"),
+    added = ["epoch", "row_tokens"] if with_counts else []
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("_row"),
                        F.xxhash64(id_col).alias("_id"), size.alias("_size"),
                        *[F.coalesce(F.expr(value).cast("string"), F.lit("")).alias(f"_{n}") for n, (value, _) in levels.items()])
     keys = [f"_{n}" for n in names]
@@ -120,4 +123,5 @@ def mix_to_weights(docs: DataFrame, levels: dict[str, tuple[str, dict[str, float
             .otherwise((dice == F.col("_cross")) & nearer))
     epochs = F.col("_whole") + F.when(F.col("_partial") & F.col("_first").isNotNull() & fits, 1).otherwise(0)
     chosen = held.join(plan, keys).withColumn("_epochs", epochs.cast("int")).where("_epochs > 0")
-    return chosen.select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"), F.col("_size").alias("row_tokens"))
+    taken = chosen.select("_row", F.explode(F.sequence(F.lit(0), F.col("_epochs") - 1)).alias("epoch"), F.col("_size").alias("row_tokens"))
+    return taken.select("_row.*", *added)

@@ -312,5 +312,6 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     first = found.where("doc_id = component_id AND group_key IS NOT NULL").groupBy("group_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("row")).select("row.*")
     stay = lone.union(first).distinct().select(F.struct(F.col("doc_id").alias("id"), "text_key").alias("_stay"))
-    rows = docs.withColumn("_key", F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key")))
-    return (rows.join(stay, F.col("_key").eqNullSafe(F.col("_stay")), "left_semi").dropDuplicates(["_key"]).drop("_key"))
+    key = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), key.alias("_key"))
+    return rows.join(stay, F.col("_key").eqNullSafe(F.col("_stay")), "left_semi").dropDuplicates(["_key"]).select("_row.*")

@@ -22,7 +22,8 @@ from pulpline.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are called toxic."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(learnable())
-    return score_toxicity(docs, fit_toxicity(docs, labels), score_col="_score").where(F.col("_score") < TOXIC_FROM).drop("_score")
+    score = max(docs.columns, key=len) + "_score"  # longer than any name in use
+    return score_toxicity(docs, fit_toxicity(docs, labels), score_col=score).where(F.col(f"`{score}`") < TOXIC_FROM).drop(score)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Choose documents by the target shares of domains, languages and sources."""
-    return mix_to_weights(docs, MIXTURE, max_epochs=4, seed=1).select(*docs.columns)
+    return mix_to_weights(docs, MIXTURE, max_epochs=4, seed=1, with_counts=False)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

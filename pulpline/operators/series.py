@@ -10,6 +10,9 @@ unboundedFollowing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,3 +140,18 @@ def neighbours_before(df: DataFrame, keys: list[str], block: str, pos: str,
         out = (out.withColumn(f"_prev_{f}", F.coalesce(F.col(f"_prev_{f}"), F.col(f"_cprev_{f}")))
                .drop(f"_cprev_{f}"))
     return out
+
+
+def previous_row(df: DataFrame, keys: list[str], block: str, pos: str, fields: list[str]) -> DataFrame:
+    """Add `_before`: `pos` and `fields` of the row before each one in its series, null for the first.
+
+    Rows are ordered inside blocks; a block's first row takes the last one of the
+    block before it.  Null keys form a series of their own.
+    """
+    row, part = F.struct(pos, *fields), [*keys, block]
+    inside = df.withColumn("_inside", F.lag(row).over(Window.partitionBy(*part).orderBy(pos)))
+    ends = df.groupBy(*part).agg(F.max(row).alias("_end"))
+    carried = ends.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(part)],
+                          F.lag("_end").over(Window.partitionBy(*keys).orderBy(block)).alias("_carried"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(part)])
+    return inside.join(carried, same, "left").select(*df.columns, F.coalesce("_inside", "_carried").alias("_before"))

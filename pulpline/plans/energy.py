@@ -6,6 +6,8 @@
   side by side (outer alignment), exported as headed CSV.
 * `energy_alignment_check` — per month, whether the power and production
   hours line up, blocking from the first mismatch on.
+* `energy_report_monthly` — energy, energy per ton and share of the load of the
+  disperser and every refiner.
 
 All read historian readings in long form; power is every tag mapped to
 DISP_PWR_M, production every tag mapped to PRODUCTION (kg per minute).
@@ -20,9 +22,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulpline.functions.kpi import energy_intensity
+from pulpline.functions.kpi import energy_intensity, to_tons_per_hour
+from pulpline.functions.values import finite_or_null
 from pulpline.operators.points import signal_values
 from pulpline.plans.historian import STORED_POINTS_SQL
+from pulpline.plans.refiners import distinct_samples
 from pulpline.session import run_folder
 from pulpline.sources.sinks import materialize, stored_measurement, write_csv
 from pulpline.sources.tables import read_table
@@ -196,3 +200,63 @@ def energy_baseline_deviation(spark: SparkSession, folder: str, split: str = BAS
     """Deviation of hourly disperser power from the first month's line over production."""
     hours = paired_profile(read_table(spark, folder, "tag_readings"), read_table(spark, folder, "tag_map"), "power", POWER)
     return baseline_deviation(hours, split)
+
+
+ENERGY_REPORT_MONTHLY_SQL = HOURLY_MEANS_SQL + """,
+motors AS (
+  SELECT site, date_trunc('hour', time) AS hour, asset, avg(kw1) FILTER (WHERE isfinite(kw1)) AS m1, avg(kw2) FILTER (WHERE isfinite(kw2)) AS m2
+  FROM (SELECT DISTINCT site, asset, time, kw1, kw2 FROM refiner_samples) GROUP BY ALL
+),
+consumers AS (
+  SELECT site, hour, 'disperser' AS consumer, power, production FROM hourly WHERE power IS NOT NULL
+  UNION ALL
+  SELECT m.site, m.hour, 'refiner ' || asset, coalesce(m1, 0) + coalesce(m2, 0), production
+  FROM motors m LEFT JOIN hourly h ON h.site = m.site AND h.hour = m.hour WHERE m1 IS NOT NULL OR m2 IS NOT NULL
+),
+months AS (
+  SELECT site, date_trunc('month', hour) AS month, consumer, count(*) AS hours, sum(power) AS kwh,
+         coalesce(sum(production * 60 * 0.001) FILTER (WHERE production > 0), 0) AS tons,
+         sum(power) FILTER (WHERE production > 0) AS producing
+  FROM consumers GROUP BY ALL
+)
+SELECT site, CAST(month AS TIMESTAMP) AS month, consumer, hours, kwh, tons, producing / nullif(tons, 0) AS kwh_per_ton,
+       kwh / hours / nullif(sum(kwh / hours) OVER (PARTITION BY site, month), 0) AS share
+FROM months
+"""
+
+
+def refiner_power_hourly(samples: DataFrame) -> DataFrame:
+    """Hourly power of each refiner: the means of its motors added up, without missing ones."""
+    means = distinct_samples(samples).groupBy("site", F.date_trunc("hour", "time").alias("hour"), "asset").agg(
+        *[F.avg(finite_or_null(F.col(kw))).alias(kw) for kw in ("kw1", "kw2")])
+    both = F.coalesce("kw1", F.lit(0.0)) + F.coalesce("kw2", F.lit(0.0))
+    return means.where("kw1 is not null or kw2 is not null").select("site", "hour", "asset", both.alias("power"))
+
+
+def monthly_report(hourly: DataFrame, refiners: DataFrame) -> DataFrame:
+    """Energy, tons, energy per ton and share of the load per site, month and consumer.
+
+    hourly: site, hour, power of the disperser, production.  refiners: site, hour,
+    asset, power.  An hour at P kW is P kWh; energy per ton counts the hours
+    with production only, and a consumer's share is that of its mean load.
+    """
+    disperser = hourly.where("power is not null").select("site", "hour", F.lit("disperser").alias("consumer"), "power", "production")
+    others = refiners.join(hourly.select("site", "hour", "production"), ["site", "hour"], "left").select(
+        "site", "hour", F.concat(F.lit("refiner "), "asset").alias("consumer"), "power", "production")
+    running = F.col("production") > 0
+    months = disperser.union(others).groupBy("site", F.date_trunc("month", "hour").alias("month"), "consumer").agg(
+        F.count("*").alias("hours"), F.sum("power").alias("kwh"),
+        F.coalesce(F.sum(F.when(running, to_tons_per_hour(F.col("production")))), F.lit(0.0)).alias("tons"),
+        F.sum(F.when(running, F.col("power"))).alias("_running"))
+    load = F.col("kwh") / F.col("hours")
+    # A handful of consumers per site and month.
+    return months.select("site", "month", "consumer", "hours", "kwh", "tons", F.try_divide("_running", "tons").alias("kwh_per_ton"),
+                         F.try_divide(load, F.sum(load).over(Window.partitionBy("site", "month"))).alias("share"))
+
+
+def energy_report_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly electricity report of each mill, also written as a headed CSV file."""
+    hourly = paired_profile(read_table(spark, folder, "tag_readings"), read_table(spark, folder, "tag_map"), "power", POWER)
+    hourly = materialize(hourly, os.path.join(run_folder(spark, "energy_report_hours"), "hours"))  # read twice
+    report = monthly_report(hourly, refiner_power_hourly(read_table(spark, folder, "refiner_samples")))
+    return _export(report, spark, "energy_report_monthly")

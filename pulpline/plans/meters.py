@@ -114,23 +114,29 @@ def meter_acks(spark: SparkSession, folder: str, to: str = REPLY_TO, fr: str = R
     return materialize(acknowledgements(stored, to, fr, topic), os.path.join(out, "outbox"))
 
 
-def poll_cycles(readings: DataFrame, marker: str = CYCLE_MARKER,
-                expected: int = CYCLE_LOADS, block_seconds: int = 3600) -> DataFrame:
-    """Per site, cycles opened by a marker load, in (time, load, rqi) order.
+def cycle_messages(readings: DataFrame, marker: str = CYCLE_MARKER, block_seconds: int = 3600) -> DataFrame:
+    """Each message (a request id once) with the marker message that opened its cycle.
 
-    Each message takes the latest marker at or before it; the lookup runs in
-    hourly blocks with the carry-in from earlier blocks, so no task orders a
-    whole site.
+    Messages are in (time, load, rqi) order per site, and each takes the latest
+    marker at or before it; the lookup runs in hourly blocks with the carry-in
+    from earlier blocks, so no task orders a whole site.  Messages before a
+    site's first marker are left out.
     """
     first = (readings.groupBy("rqi")
-             .agg(F.min_by(F.struct("site", "load", "time"), "received_at").alias("r"))
-             .select("rqi", "r.site", "r.load", "r.time"))
+             .agg(F.min_by(F.struct("site", "device", "load", "time"), "received_at").alias("r"))
+             .select("rqi", "r.site", "r.device", "r.load", "r.time"))
     ordered = first.withColumn("ord", F.struct("time", "load", "rqi"))
     ordered = ordered.withColumn("opens", F.when(F.col("load").startswith(marker), F.col("time")))
     ordered = ordered.withColumn("block", F.call_function(
         "div", F.unix_seconds(F.col("time")), F.lit(block_seconds)))
     tagged = neighbours_before(ordered, ["site"], "block", "ord", ["opens"])
-    cycles = tagged.withColumn("cycle", F.col("_prev_opens")["k"]).where(F.col("cycle").isNotNull())
+    return tagged.withColumn("cycle", F.col("_prev_opens")["k"]).where(F.col("cycle").isNotNull())
+
+
+def poll_cycles(readings: DataFrame, marker: str = CYCLE_MARKER,
+                expected: int = CYCLE_LOADS, block_seconds: int = 3600) -> DataFrame:
+    """Size, span and completeness of each site's cycles."""
+    cycles = cycle_messages(readings, marker, block_seconds)
     return (cycles.groupBy("site", "cycle")
             .agg(F.count("*").alias("messages"), F.count_distinct("load").alias("loads"),
                  F.max("time").alias("last_time"))

@@ -243,15 +243,19 @@ def lab_cells(rows: DataFrame) -> DataFrame:
     return cells.withColumn("field", F.get(names, F.col("col") - 1))
 
 
+def lab_points(cells: DataFrame) -> DataFrame:
+    """Valid laboratory values: area, field, time, value; the last row of the last file wins."""
+    latest = F.max_by("num", F.struct("file_name", "row_no"))
+    return (valid(cells).withColumn("area", first_folder(F.col("file_name")))
+            .groupBy("area", "field", "time").agg(latest.alias("value")))
+
+
 def lab_log_load(spark: SparkSession, folder: str) -> DataFrame:
     """Long points of all laboratory logs in one measurement; rejected cells quarantined with position."""
     cells = lab_cells(read_table(spark, folder, "workbook_rows"))
     out = run_folder(spark, "lab_log_load")
     rejected(cells).select("file_name", "row_no", "col", "field", "cell").write.parquet(os.path.join(out, "rejected_cells"))
-    latest = F.max_by("num", F.struct("file_name", "row_no"))
-    points = (valid(cells).withColumn("area", first_folder(F.col("file_name")))
-              .groupBy("area", "field", "time").agg(latest.alias("value")))
-    return stored_measurement(points, out, "lab_logs")
+    return stored_measurement(lab_points(cells), out, "lab_logs")
 
 
 def workbook_cell_read(spark: SparkSession, folder: str) -> DataFrame:

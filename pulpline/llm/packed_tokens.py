@@ -61,11 +61,26 @@ def unpack(data: bytes, bits: int, n: int) -> np.ndarray:
     return out.ravel()[:n]
 
 
+#: Names of file systems in Spark's paths that Arrow calls otherwise.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_path(path: str) -> str:
+    """The path of a file that Spark names `path`, as Arrow names it."""
+    scheme, mark, rest = path.partition("://")
+    if scheme in ("wasb", "wasbs"):
+        rest = rest.replace(".blob.core.", ".dfs.core.", 1)
+    return _SCHEMES.get(scheme, scheme) + mark + rest
+
+
 def _open(path: str, write: bool = False):
-    """A stream on a path of any file system that the installed pyarrow reaches."""
+    """A stream on a local path or one on HDFS, S3, Azure or Google storage.
+
+    Object stores take their credentials from the workers' environment.
+    """
     from pyarrow import fs
 
-    system, name = fs.FileSystem.from_uri(path)
+    system, name = fs.FileSystem.from_uri(arrow_path(path))
     if write:
         system.create_dir(name.rpartition("/")[0], recursive=True)
         return system.open_output_stream(name)

@@ -22,7 +22,7 @@ from pulpline.llm import line_dedup, queries, shingle_join
 from pulpline.llm.decontamination import contaminated, without_contaminated
 from pulpline.llm.line_dedup import PerfectHash, drop_repeated_lines
 from pulpline.llm.mixing import mix_to_weights
-from pulpline.llm.packed_tokens import TokenFile, pack, read_tokens, unpack, write_tokens
+from pulpline.llm.packed_tokens import TokenFile, arrow_path, pack, read_tokens, unpack, write_tokens
 from pulpline.llm.pieces import PieceEncoder
 from pulpline.llm.repeated_passages import repeated_passages
 from pulpline.llm.sharding import mixture_shards
@@ -194,6 +194,14 @@ def test_token_files_and_counts(docs, none):
     assert token_counts(none, path).count() == 0
 
 
+@pytest.mark.parametrize("path,expected", [
+    ("s3a://bucket/a b/c.ids", "s3://bucket/a b/c.ids"), ("/shared/c.ids", "/shared/c.ids"), ("file:/shared/c.ids", "file:/shared/c.ids"),
+    ("wasbs://box@account.blob.core.windows.net/c.ids", "abfss://box@account.dfs.core.windows.net/c.ids"),
+    ("hdfs://name:8020/c.ids", "hdfs://name:8020/c.ids")])
+def test_token_files_on_object_stores(path, expected):
+    assert arrow_path(path) == expected
+
+
 def test_decontamination_finds_reordered_items(spark, docs, none):
     rng = random.Random(9)
     item = [*prose(rng, 39), "straße"]

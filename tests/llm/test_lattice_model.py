@@ -109,7 +109,7 @@ def test_scores_equal_plain_counts(spark, monkeypatch, frequent):
     counts = collections.Counter(w for found in learned for w in found)
     runs = collections.Counter(p for found in learned for p in split(found))
     assert (model.tokens, model.words.distinct, model.ends) == (counts.total(), len(counts) - 1, counts[None])
-    units = {w: n - model.words.discount for w, n in counts.items() if w and n >= model.words.frequent_from}
+    units = {w: n - model.words.discount for w, n in counts.items() if w}
     total = counts.total() + 2
 
     @functools.cache
@@ -132,6 +132,16 @@ def test_scores_equal_plain_counts(spark, monkeypatch, frequent):
             assert r.score == pytest.approx(sum(map(phrase, split(found))))
 
 
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame(build_rows(), SCHEMA).where("doc_id is not null").dropDuplicates(["doc_id"])
+    scores = []
+    for frequent in (0, 500_000):
+        monkeypatch.setattr(lattice_model, "FREQUENT", frequent)
+        rows = score_texts(docs, fit_language_model(docs, vocabulary_file())).collect()
+        scores.append({r.doc_id: r.score for r in rows})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_nothing_to_learn_or_to_score(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = fit_language_model(none, vocabulary_file())
